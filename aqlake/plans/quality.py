@@ -212,3 +212,7 @@ s AS (
 SELECT n.column_name, coalesce(s.count, 0) AS count, s.mean, s.stddev, s.min, s.p25, s.p50, s.p75, s.max
 FROM names n LEFT JOIN s USING (column_name)
 """
+
+CLEAN_READINGS_JOB_SQL = """
+SELECT * FROM clean_readings
+"""

@@ -36,9 +36,9 @@ def cast_by_name(df: DataFrame, schema: T.StructType, case_insensitive: bool = T
         if isinstance(df.schema[src].dataType, T.StringType):
             value = _nullify_text(src)
         if isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType)):
-            value = F.try_cast(value.cast("string"), "double").cast(field.dataType)
+            value = value.cast("string").try_cast("double").cast(field.dataType)
         elif isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-            value = F.try_cast(value.cast("string"), "double")
+            value = value.cast("string").try_cast("double")
             value = F.nanvl(value, F.lit(None).cast("double")).cast(field.dataType)
         elif isinstance(field.dataType, T.TimestampType):
             value = F.try_to_timestamp(value.cast("string"))
