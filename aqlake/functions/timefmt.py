@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # ISO-8601 date and time with an offset: a 'T' or a blank between date and time,
 # optional fraction of a second, and the offset as 'Z' or '+hh:mm'.
 ISO_INSTANT_PATTERN = "yyyy-MM-dd['T'][' ']HH:mm:ss[.SSSSSS]XXX"
+# The common export form, parsed first because a pattern without optional
+# sections is markedly cheaper.
+EXPORT_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 # Text form for timestamps handed to systems that take no offset.
 PLAIN_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
@@ -18,8 +21,36 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str, pattern: str = ISO_INSTANT_PATTERN) -> Column:
-    """Text with an offset to a UTC timestamp at whole seconds; unparseable text is null."""
-    return F.date_trunc("second", F.try_to_timestamp(_col(text), F.lit(pattern)))
+    """Text with an offset to a UTC timestamp at whole seconds; unparseable text is null.
+
+    The plain export form is tried first; only text it rejects goes through
+    the general pattern.
+    """
+    c = _col(text)
+    plain = F.try_to_timestamp(c, F.lit(EXPORT_INSTANT_PATTERN))
+    general = F.date_trunc("second", F.try_to_timestamp(c, F.lit(pattern)))
+    return F.coalesce(plain, general)
+
+
+def epoch_micros(ts_text: str) -> int:
+    """Microseconds since 1970-01-01 UTC of 'yyyy-MM-dd HH:mm:ss' text taken as UTC."""
+    import datetime
+
+    moment = datetime.datetime.strptime(ts_text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=datetime.timezone.utc)
+    return int(moment.timestamp()) * 1_000_000
+
+
+def within(ts: Column | str, lo: str, hi: str) -> Column:
+    """lo <= ts <= hi (UTC text bounds) with ts referenced once.
+
+    ``|2t - (lo + hi)| <= hi - lo`` in integer microseconds is the same test;
+    a filter that names the timestamp once lets Spark evaluate an expensive
+    timestamp expression (such as parsing) once per row instead of twice.
+    A null time is not within.
+    """
+    lo_us, hi_us = epoch_micros(lo), epoch_micros(hi)
+    us = F.unix_micros(_col(ts))
+    return F.abs(us * 2 - F.lit(lo_us + hi_us)) <= F.lit(hi_us - lo_us)
 
 
 def format_timestamp(ts: Column | str, pattern: str = PLAIN_TIMESTAMP_PATTERN) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqlake.functions.timefmt import parse_instant
+from aqlake.functions.timefmt import parse_instant, within
 from aqlake.schemas import MEASURES, STUDY_END, STUDY_START
 
 
@@ -42,7 +42,7 @@ def typed_readings(raw: DataFrame) -> DataFrame:
 
 def study_period(ts: str = "date_time", lo: str = STUDY_START, hi: str = STUDY_END) -> Column:
     """lo <= ts <= hi; a null time is not in the period."""
-    return F.col(ts).between(F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp"))
+    return within(ts, lo, hi)
 
 
 def kept_readings(raw: DataFrame, lo: str = STUDY_START, hi: str = STUDY_END) -> DataFrame:
@@ -70,8 +70,7 @@ def clean_rejects(raw: DataFrame, lo: str = STUDY_START, hi: str = STUDY_END) ->
     reason = (
         F.when(F.col("site_id").isNull(), F.lit("no_site"))
         .when(parsed.isNull(), F.lit("bad_time"))
-        .when(~parsed.between(F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")),
-              F.lit("out_of_range"))
+        .when(~within(parsed, lo, hi), F.lit("out_of_range"))
     )
     return (
         raw.select("object_id2", "site_id", "date_time", reason.alias("reason"))

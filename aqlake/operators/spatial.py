@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from aqlake.functions.geometry import on_segment, ray_crosses
 from aqlake.functions.naming import area_name_from_file
-from aqlake.operators.joins import checked_broadcast
 
 POLYGON_TYPE = "array<array<array<double>>>"
 MULTIPOLYGON_TYPE = "array<array<array<array<double>>>>"
@@ -156,8 +155,9 @@ def locate_points(points: DataFrame, edges: DataFrame, key_cols: list[str],
         F.count(F.lit(1)).alias("n"),
         F.min(F.least("y1", "y2")).alias("lo"),
         F.max(F.greatest("y1", "y2")).alias("hi"),
+        F.sum(F.abs(F.col("y2") - F.col("y1"))).alias("rise"),
     ).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    n, lo, hi, rise = stats["n"], stats["lo"], stats["hi"], stats["rise"]
     if not n:
         return points.select(*key_cols, F.lit(None).cast("long").alias(id_col),
                              F.lit(None).cast("int").alias("part"),
@@ -173,7 +173,10 @@ def locate_points(points: DataFrame, edges: DataFrame, key_cols: list[str],
         id_col, "part", "x1", "y1", "x2", "y2",
         F.explode(F.sequence(band(F.least("y1", "y2")), band(F.greatest("y1", "y2")))).alias("band"),
     )
-    edge_side = checked_broadcast(banded, EDGE_BROADCAST_LIMIT)
+    # An edge spans at most rise/height + 2 bands, which bounds the exploded
+    # table without counting it.
+    exploded_bound = rise / height + 2 * n
+    edge_side = F.broadcast(banded) if exploded_bound <= EDGE_BROADCAST_LIMIT else banded
     x, y = F.col("x"), F.col("y")
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     touching = (

@@ -140,11 +140,18 @@ def load_timeseries(spark: SparkSession, data_dir: str, root: str | None = None,
 
 def store_readings_by_month(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write clean readings partitioned by UTC year and month; a rerun replaces
-    exactly the partitions it writes. Returns (year, month, rows) per partition."""
+    exactly the partitions it writes. Returns (year, month, rows) per partition.
+
+    Rows are range-partitioned on time before the write: every task covers a
+    contiguous, evenly sized stretch of time (a busy month is split over
+    several tasks instead of landing in one), writes into one or two month
+    folders, and its file is time-sorted for min/max skipping.
+    """
     folder = folder or job_folder(spark, data_dir, "readings_by_month")
     clean = inputs.clean_readings(spark, data_dir)
     staged = clean.withColumn("year", F.year("date_time")).withColumn("month", F.month("date_time"))
-    staged.repartition("year", "month").write.mode("overwrite") \
+    staged.repartitionByRange("date_time", "reading_id").sortWithinPartitions("date_time") \
+        .write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(folder)
     stored = spark.read.parquet(folder)
     return stored.groupBy(F.col("year").cast("int").alias("year"),
