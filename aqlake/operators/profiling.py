@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aqlake.operators.quantiles import exact_quantiles
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
 
@@ -42,14 +44,17 @@ def profile_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFram
     """
     cols = columns or numeric_columns(df)
     long = long_values(df, cols).where(F.col("value").isNotNull())
-    stats = long.groupBy("column_name").agg(
+    moments = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"),
         F.max("value").alias("max"),
     )
+    # Record ids have one distinct value per row, so quartiles use the
+    # partitioned exact operator rather than a per-column value counter.
+    quartiles = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75]).drop("n")
+    stats = moments.join(quartiles, "column_name", "left")
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     out = names.join(stats, "column_name", "left")
     return out.select(

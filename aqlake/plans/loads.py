@@ -18,7 +18,7 @@ from aqlake.operators import cleaning, profiling
 from aqlake.operators.joins import checked_broadcast
 from aqlake.plans import inputs
 from aqlake.session import checkpoint_root, dataset_tag, ensure_utc, job_folder
-from aqlake.sources import files, tables
+from aqlake.sources import catalog, files, tables
 from aqlake.sources.storage import path_exists
 
 TABLE_ORDER = ["constituencies", "stations", "measures", "readings"]
@@ -63,8 +63,26 @@ def validate(frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _ddl(schema) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+RELATIONAL_SCHEMAS = {
+    "constituencies": schemas.CONSTITUENCIES_SCHEMA, "stations": schemas.STATIONS_SCHEMA,
+    "measures": schemas.MEASURES_SCHEMA, "readings": schemas.READINGS_SCHEMA,
+}
+
+
+def _counts(spark: SparkSession, db: str) -> DataFrame:
+    out = None
+    for name in TABLE_ORDER:
+        t = catalog.table_scan(spark, f"{db}.{name}")
+        if name == "readings":
+            row = t.agg(F.count(F.lit(1)).alias("rows"), F.min("date_time").alias("first_time"),
+                        F.max("date_time").alias("last_time"))
+        else:
+            row = t.agg(F.count(F.lit(1)).alias("rows"),
+                        F.lit(None).cast("timestamp").alias("first_time"),
+                        F.lit(None).cast("timestamp").alias("last_time"))
+        row = row.select(F.lit(name).alias("table_name"), "rows", "first_time", "last_time")
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def load_relational(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -77,30 +95,23 @@ def load_relational(spark: SparkSession, data_dir: str, root: str | None = None)
     """
     root = root or job_folder(spark, data_dir, "relational")
     db = _database("aq_relational", data_dir)
-    frames = relational_frames(spark, data_dir)
-    report = validate(frames)
-    files.parquet_sink(report, f"{root}/load_report")
-    report = spark.read.parquet(f"{root}/load_report")
-    blocking = report.where(F.col("rule").isin("duplicate_key", "not_null") & (F.col("violations") > 0))
-    if blocking.limit(1).count():
-        raise ValueError("load stopped: key or not-null violations, see " + f"{root}/load_report")
-    schemas_by_table = {
-        "constituencies": schemas.CONSTITUENCIES_SCHEMA, "stations": schemas.STATIONS_SCHEMA,
-        "measures": schemas.MEASURES_SCHEMA, "readings": schemas.READINGS_SCHEMA,
-    }
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    for name in TABLE_ORDER:
-        schema = schemas_by_table[name]
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` ({_ddl(schema)}) USING parquet "
-                  f"LOCATION '{root}/{name}'")
-        cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
-        frames[name].select(*cols).write.insertInto(f"`{db}`.`{name}`", overwrite=True)
-    counts = [spark.table(f"`{db}`.`{n}`").agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(n).alias("table_name"), "rows") for n in TABLE_ORDER]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    # Checked and then written: kept on the executors between the two uses
+    # (recomputed from lineage if an executor is lost).
+    frames = {n: f.persist() for n, f in relational_frames(spark, data_dir).items()}
+    try:
+        files.parquet_sink(validate(frames), f"{root}/load_report")
+        report = spark.read.parquet(f"{root}/load_report")
+        blocking = report.where(F.col("rule").isin("duplicate_key", "not_null")
+                                & (F.col("violations") > 0))
+        if blocking.limit(1).count():
+            raise ValueError(f"load stopped: key or not-null violations, see {root}/load_report")
+        catalog.create_schema(spark, db, root, RELATIONAL_SCHEMAS)
+        for name in TABLE_ORDER:
+            catalog.reload_table(frames[name], f"{db}.{name}")
+    finally:
+        for f in frames.values():
+            f.unpersist()
+    return _counts(spark, db).select("table_name", "rows")
 
 
 def load_timeseries(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -116,26 +127,14 @@ def load_timeseries(spark: SparkSession, data_dir: str, root: str | None = None,
     db = _database("aq_timeseries", data_dir)
     frames = relational_frames(spark, data_dir)
     frames["measures"] = frames["measures"].withColumnRenamed("description", "desc")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frames["readings"] = frames["readings"].repartitionByRange(n, "date_time", "reading_id") \
-        .sortWithinPartitions("date_time", "reading_id")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     for name in TABLE_ORDER:
-        spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
-        frames[name].write.mode("overwrite").option("path", f"{root}/{name}") \
-            .saveAsTable(f"`{db}`.`{name}`")
-    out = None
-    for name in TABLE_ORDER:
-        t = spark.table(f"`{db}`.`{name}`")
         if name == "readings":
-            row = t.agg(F.count(F.lit(1)).alias("rows"), F.min("date_time").alias("first_time"),
-                        F.max("date_time").alias("last_time"))
+            catalog.timeseries_table(frames[name], f"{db}.{name}", f"{root}/{name}",
+                                     "date_time", "reading_id", partitions)
         else:
-            row = t.agg(F.count(F.lit(1)).alias("rows"), F.lit(None).cast("timestamp").alias("first_time"),
-                        F.lit(None).cast("timestamp").alias("last_time"))
-        row = row.select(F.lit(name).alias("table_name"), "rows", "first_time", "last_time")
-        out = row if out is None else out.unionByName(row)
-    return out
+            catalog.replace_table_as_select(frames[name], f"{db}.{name}", f"{root}/{name}")
+    return _counts(spark, db)
 
 
 def store_readings_by_month(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
