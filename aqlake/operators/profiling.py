@@ -37,29 +37,37 @@ def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(pairs.alias("p")).select("p.*")
 
 
-def profile_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def profile_numeric(df: DataFrame, columns: list[str] | None = None, exact: bool = True,
+                    accuracy: int = 10_000) -> DataFrame:
     """count, mean, sample stddev, min, interpolated quartiles and max per numeric column.
 
     NaN counts as missing. All statistics are null for a column with no values.
+    Moments come from one pass over the table with one aggregate per column
+    (no widening of the rows). Exact quartiles use the partitioned operator of
+    :mod:`aqlake.operators.quantiles`, since record ids have one distinct value
+    per row; with ``exact=False`` they come from the bounded-memory sketch
+    (rank error at most count/accuracy), enough for a quick look.
     """
     cols = columns or numeric_columns(df)
-    long = long_values(df, cols).where(F.col("value").isNotNull())
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    # Record ids have one distinct value per row, so quartiles use the
-    # partitioned exact operator rather than a per-column value counter.
-    quartiles = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75]).drop("n")
-    stats = moments.join(quartiles, "column_name", "left")
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    out = names.join(stats, "column_name", "left")
-    return out.select(
+    types = {f.name: f.dataType for f in df.schema.fields}
+    aggs = []
+    for i, c in enumerate(cols):
+        v = present_value(c, types[c])
+        aggs.append(F.struct(
+            F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"), F.max(v).alias("max"),
+            *([] if exact else [F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("q")]),
+        ).alias(f"c{i}"))
+    wide = df.agg(*aggs)
+    stats = wide.select(F.explode(F.array(*[F.col(f"c{i}") for i in range(len(cols))])).alias("s")) \
+        .select("s.*")
+    if exact:
+        long = long_values(df, cols).where(F.col("value").isNotNull())
+        quartiles = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75]).drop("n")
+        stats = stats.join(quartiles, "column_name", "left")
+    return stats.select(
         "column_name",
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        F.col("count").cast("long").alias("count"),
         "mean",
         F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"),
         "min", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"),
@@ -111,3 +119,27 @@ def constraint_counts(table_name: str, df: DataFrame, key: str, not_null: list[s
         *single, F.lit("duplicate_key").alias("rule"), F.lit(key).alias("column_name"),
         F.col("v").alias("violations"))
     return dup.unionByName(rows)
+
+
+def quick_profile(df: DataFrame) -> DataFrame:
+    """One pass, one row per column: position, stored type, present values,
+    rows, and for numeric columns mean, sample stddev, min and max."""
+    fields = df.schema.fields
+    entries = []
+    for i, f in enumerate(fields):
+        numeric = isinstance(f.dataType, _NUMERIC)
+        v = present_value(f.name, f.dataType) if numeric else F.col(f.name)
+        none = F.lit(None).cast("double")
+        entries.append(F.struct(
+            F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.count(v).alias("present"),
+            (F.avg(v) if numeric else none).alias("mean"),
+            (F.stddev_samp(v) if numeric else none).alias("stddev"),
+            (F.min(v) if numeric else none).alias("min"),
+            (F.max(v) if numeric else none).alias("max"),
+        ))
+    wide = df.agg(F.count(F.lit(1)).alias("rows"), F.array(*entries).alias("cols"))
+    return wide.select(F.explode("cols").alias("c"), "rows").select(
+        "c.position", "c.column_name", "c.data_type", "c.present", "rows",
+        "c.mean", "c.stddev", "c.min", "c.max")

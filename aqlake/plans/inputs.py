@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aqlake import schemas
 from aqlake.operators import cleaning, spatial
 from aqlake.session import ensure_utc
 from aqlake.sources import tables
+from aqlake.sources.storage import signature
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +33,26 @@ def areas(spark: SparkSession, data_dir: str) -> DataFrame:
                                    tables.constituency_list(spark, data_dir))
 
 
+# Resolved stations are a small dimension that most jobs join; it is kept on
+# the executors once per session and input version (recomputed from lineage if
+# an executor is lost) instead of re-running the spatial join in every job.
+_STATION_CACHE: dict[tuple, DataFrame] = {}
+STATION_INPUTS = (schemas.STATION_LIST, schemas.BOUNDARY_FILES, schemas.CONSTITUENCY_LIST)
+
+
 def resolved_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed stations placed in the area that strictly contains them."""
-    return spatial.assign_stations(tables.station_list(spark, data_dir), areas(spark, data_dir))
+    version = signature(spark, [tables.table_path(data_dir, t) for t in STATION_INPUTS])
+    key = (spark.sparkContext.applicationId, data_dir, version)
+    cached = _STATION_CACHE.get(key)
+    if cached is None:
+        stations = spatial.assign_stations(tables.station_list(spark, data_dir), areas(spark, data_dir))
+        cached = stations.persist()
+        for old in _STATION_CACHE.values():
+            old.unpersist()
+        _STATION_CACHE.clear()
+        _STATION_CACHE[key] = cached
+    return cached
 
 
 # DuckDB statements that state the same derived inputs independently, as common

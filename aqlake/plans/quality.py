@@ -19,20 +19,22 @@ def clean_readings_job(spark: SparkSession, data_dir: str, output: str | None =
                        profile: bool = True) -> DataFrame:
     """Clean the raw export and write it as a headered CSV folder.
 
-    Steps: profile the rows that have a site (before the time crop), drop the
-    always-empty ``object_id``, parse, crop and collapse copies, then replace
-    ``<output>/readings_csv``. Returns the readings read back from the CSV.
+    Steps: profile the rows that have a site, before the time crop (one pass:
+    type, present values and moments per column, written to
+    ``<output>/profile``; ``profile_numeric`` and ``profile_columns`` give the
+    full reports), drop the always-empty ``object_id``, parse, crop and
+    collapse copies, then replace ``<output>/readings_csv``. Returns the
+    readings read back from the CSV.
     """
     ensure_utc(spark)
     out = output or job_folder(spark, data_dir, "clean_readings")
     raw = tables.raw_readings(spark, data_dir)
     if profile:
         with_site = raw.where(F.col("site_id").isNotNull())
-        files.parquet_sink(profiling.profile_columns(with_site), f"{out}/profile_columns")
-        files.parquet_sink(profiling.profile_numeric(with_site), f"{out}/profile_numeric")
+        files.parquet_sink(profiling.quick_profile(with_site), f"{out}/profile")
     clean = cleaning.clean_readings(raw)
     files.csv_sink(clean, f"{out}/readings_csv")
-    return files.csv_scan(spark, f"{out}/readings_csv", schemas.READINGS_SCHEMA)
+    return files.csv_scan(spark, f"{out}/readings_csv", schemas.READINGS_SCHEMA, by_name=False)
 
 
 def clean_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

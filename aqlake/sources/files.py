@@ -49,16 +49,20 @@ def cast_by_name(df: DataFrame, schema: T.StructType, case_insensitive: bool = T
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             infer: bool = False) -> DataFrame:
+             infer: bool = False, by_name: bool = True) -> DataFrame:
     """Read a headered UTF-8 CSV file or folder.
 
     With a schema, columns are read as text and cast by name. Without one, all
-    columns stay text unless ``infer`` asks Spark to infer types.
+    columns stay text unless ``infer`` asks Spark to infer types. For files
+    this library wrote itself (column order known), ``by_name=False`` lets the
+    CSV reader type the columns directly, which is faster.
     """
     reader = spark.read.option("header", True).option("encoding", "UTF-8") \
         .option("multiLine", True).option("escape", '"')
     if schema is None:
         return reader.option("inferSchema", infer).csv(path)
+    if not by_name:
+        return reader.option("multiLine", False).schema(schema).csv(path)
     return cast_by_name(reader.csv(path), schema)
 
 

@@ -51,3 +51,18 @@ def next_version_path(spark: SparkSession, folder: str) -> str:
     """Path for the next version, above every existing one (committed or not)."""
     existing = [v for v, _ in _versions(spark, folder)]
     return f"{folder.rstrip('/')}/v={(existing[-1] + 1 if existing else 1):06d}"
+
+
+def signature(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, size, modification time) of every file under the paths; changes when data changes."""
+    out = []
+    for path in paths:
+        fs, p, _ = _fs(spark, path)
+        if not fs.exists(p):
+            out.append((path, None, None))
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out, key=str))
