@@ -4,9 +4,9 @@ means at one station, and the latest value per station.
 Readings are joined to resolved stations (those placed in an area) on site_id.
 Aggregating questions first reduce readings to one row per site (sums and
 counts), so the join to the station dimension carries one row per site instead
-of one per reading and never needs the dimension broadcast. Questions that
-copies of a reading cannot change (maximum, latest) skip the de-duplicating
-shuffle altogether.
+of one per reading, whichever join Spark picks for it. Questions that copies
+of a reading cannot change (maximum, latest) skip the de-duplicating shuffle
+altogether.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqlake.functions.timefmt import hour_of, in_year
-from aqlake.operators.cleaning import collapse_copies
+from aqlake.operators.cleaning import collapse_copies, kept_readings, measure_value
 from aqlake.operators.joins import checked_broadcast
 from aqlake.plans import inputs
+from aqlake.sources import tables
 
 
 def _mean(sum_col: str, count_col: str) -> F.Column:
@@ -40,7 +41,11 @@ def peak_reading(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFr
     """
     kept = inputs.kept_readings(spark, data_dir)
     peak = kept.where(in_year("date_time", year)).agg(F.max("nox"))
-    hits = collapse_copies(kept.where(F.col("nox") == peak.scalar()))
+    # The equality runs on the raw rows first, so times are parsed only for
+    # the few rows that carry the peak value.
+    raw = tables.raw_readings(spark, data_dir)
+    candidates = raw.where(measure_value("nox") == peak.scalar())
+    hits = collapse_copies(kept_readings(candidates))
     stations = inputs.resolved_stations(spark, data_dir).select("site_id", "station_name")
     return hits.join(stations, "site_id").select("date_time", "station_name", "nox")
 
