@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aqlake.functions.timefmt import hour_of, in_year
 from aqlake.operators.cleaning import collapse_copies, kept_readings, measure_value
+from aqlake.operators.columns import latest_on
 from aqlake.operators.joins import checked_broadcast
 from aqlake.plans import inputs
 from aqlake.sources import tables
@@ -98,6 +99,12 @@ def latest_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.join(stations, "site_id").select("site_id", "station_name", F.col("last.no2").alias("no2"))
 
 
+def latest_reading_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole latest clean reading of every reporting site, placed in an area or not
+    (greatest date_time, ties to the greatest reading_id; null measures kept)."""
+    return latest_on(inputs.kept_readings(spark, data_dir), "date_time", ["site_id"], "reading_id")
+
+
 # Reference SQL (DuckDB) for the questions above; prefixed with the derived
 # inputs of aqlake.plans.inputs.
 PEAK_READING_SQL = """
@@ -136,3 +143,10 @@ SELECT site_id, station_name, no2 FROM (
     FROM clean_readings r JOIN resolved_stations s ON r.site_id = s.site_id) t
 WHERE rn = 1
 """
+
+LATEST_READING_PER_SITE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY date_time DESC, reading_id DESC) AS rn
+    FROM clean_readings) t
+WHERE rn = 1
+"""

@@ -12,6 +12,7 @@ CASES = [
     ("station_queries", "station_means", "STATION_MEANS_SQL"),
     ("station_queries", "monthly_means", "MONTHLY_MEANS_SQL"),
     ("station_queries", "latest_per_station", "LATEST_PER_STATION_SQL"),
+    ("station_queries", "latest_reading_per_site", "LATEST_READING_PER_SITE_SQL"),
     ("site_series", "hourly_site_means", "HOURLY_SITE_MEANS_SQL"),
     ("site_series", "daily_site_summary", "DAILY_SITE_SUMMARY_SQL"),
     ("site_series", "diurnal_profile", "DIURNAL_PROFILE_SQL"),
