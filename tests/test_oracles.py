@@ -90,3 +90,16 @@ def test_stream_final_state_matches_reference_sql(spark, odd, func, sql_name):
 
     df = getattr(feeds, func)(spark, odd)
     check_query(df, odd, getattr(feeds, sql_name))
+
+
+def test_ozone_running_means_at_larger_scale(spark):
+    """The smaller folders have too few consecutive ozone hours for any 8-hour mean."""
+    import os
+
+    from aqlake.plans import site_sequences
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), "sf0.1")
+    rows = check_query(site_sequences.ozone_daily_max_8h(spark, data_dir), data_dir,
+                       site_sequences.OZONE_DAILY_MAX_8H_SQL)
+    assert rows
