@@ -105,7 +105,7 @@ def latest_reading_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_on(inputs.kept_readings(spark, data_dir), "date_time", ["site_id"], "reading_id")
 
 
-# Reference SQL (DuckDB) for the questions above; prefixed with the derived
+# DuckDB statements of the same results, used by the tests; prefixed with the derived
 # inputs of aqlake.plans.inputs.
 PEAK_READING_SQL = """
 SELECT r.date_time, s.station_name, r.nox

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL (DuckDB) on the shared tables and on the odd copy."""
+"""Each job against a DuckDB statement of the same result, on the shared tables and on the odd copy."""
 
 import importlib
 
@@ -64,7 +64,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,func,sql_name", CASES, ids=[c[1] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, module, func, sql_name):
+def test_job_matches_duckdb_statement(spark, folder, module, func, sql_name):
     import os
 
     from tests.conftest import data_root
@@ -85,7 +85,7 @@ STREAM_CASES = [
 
 
 @pytest.mark.parametrize("func,sql_name", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
-def test_stream_final_state_matches_reference_sql(spark, odd, func, sql_name):
+def test_stream_final_state_matches_duckdb_statement(spark, odd, func, sql_name):
     from aqlake.streaming import feeds
 
     df = getattr(feeds, func)(spark, odd)
