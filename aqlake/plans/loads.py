@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from aqlake import schemas
 from aqlake.operators import cleaning, profiling
-from aqlake.operators.joins import checked_broadcast
 from aqlake.plans import inputs
-from aqlake.session import checkpoint_root, dataset_tag, ensure_utc, job_folder
+from aqlake.session import dataset_tag, ensure_utc, job_folder
 from aqlake.sources import catalog, files, tables
-from aqlake.sources.storage import path_exists
+from aqlake.sources.storage import merge_into
 
 TABLE_ORDER = ["constituencies", "stations", "measures", "readings"]
 
@@ -86,31 +85,35 @@ def _counts(spark: SparkSession, db: str) -> DataFrame:
 
 
 def load_relational(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Create the schema and four typed tables if absent, check the rows, and
-    replace each table's contents (definitions are kept).
-
-    Key and not-null violations stop the load before anything is written;
-    over-long names are recorded in ``<root>/load_report`` and loaded as given.
-    Returns (table_name, rows) per table.
+    """Create the schema and four typed tables if absent, check the new rows,
+    and replace each table's contents, keeping its definition.
+
+    Each table's new contents are written to its spare slot, checked there
+    (keys, not-null, lengths; the report goes to ``<root>/load_report``), and
+    only when no key or not-null rule is broken are the four tables switched
+    to the new slots. A failed or rejected load leaves the tables as they
+    were; over-long names are reported and loaded as given. Returns
+    (table_name, rows) per table.
     """
     root = root or job_folder(spark, data_dir, "relational")
     db = _database("aq_relational", data_dir)
-    # Checked and then written: kept on the executors between the two uses
-    # (recomputed from lineage if an executor is lost).
-    frames = {n: f.persist() for n, f in relational_frames(spark, data_dir).items()}
-    try:
-        files.parquet_sink(validate(frames), f"{root}/load_report")
-        report = spark.read.parquet(f"{root}/load_report")
-        blocking = report.where(F.col("rule").isin("duplicate_key", "not_null")
-                                & (F.col("violations") > 0))
-        if blocking.limit(1).count():
-            raise ValueError(f"load stopped: key or not-null violations, see {root}/load_report")
-        catalog.create_schema(spark, db, root, RELATIONAL_SCHEMAS)
-        for name in TABLE_ORDER:
-            catalog.reload_table(frames[name], f"{db}.{name}")
-    finally:
-        for f in frames.values():
-            f.unpersist()
+    catalog.create_schema(spark, db, root, RELATIONAL_SCHEMAS)
+    frames = relational_frames(spark, data_dir)
+    staged = {}
+    for name in TABLE_ORDER:
+        schema = RELATIONAL_SCHEMAS[name]
+        path = catalog.spare_slot(spark, f"{db}.{name}", f"{root}/{name}")
+        frames[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
+            .write.mode("overwrite").parquet(path)
+        staged[name] = path
+    checked = {n: spark.read.parquet(p) for n, p in staged.items()}
+    files.parquet_sink(validate(checked), f"{root}/load_report")
+    report = spark.read.parquet(f"{root}/load_report")
+    blocking = report.where(F.col("rule").isin("duplicate_key", "not_null") & (F.col("violations") > 0))
+    if blocking.limit(1).count():
+        raise ValueError(f"load stopped: key or not-null violations, see {root}/load_report")
+    for name in TABLE_ORDER:
+        catalog.swap_location(spark, f"{db}.{name}", staged[name])
     return _counts(spark, db).select("table_name", "rows")
 
 
@@ -163,26 +166,12 @@ ID_RANGE = 1 << 22
 def merge_batch(spark: SparkSession, table: str, batch: DataFrame, id_range: int = ID_RANGE) -> None:
     """Merge cleaned readings into a readings folder keyed by reading_id.
 
-    The folder is partitioned by reading_id range. Only ranges the batch
-    touches are read and rewritten (dynamic partition overwrite); an incoming
-    row replaces a stored one with the same reading_id. The merged ranges are
-    checkpointed before the overwrite so the write never reads the files it
-    replaces. Spark writes into a staging folder and moves partitions in only
-    when the job commits, so a batch that fails leaves the table as before.
+    The folder is partitioned by reading_id range, so a batch of consecutive
+    export rows rewrites only the few ranges it touches (see
+    :func:`aqlake.sources.storage.merge_into`).
     """
     incoming = batch.withColumn("id_range", F.floor(F.col("reading_id") / id_range).cast("long"))
-    if path_exists(spark, table):
-        stored = spark.read.parquet(table)
-        touched = incoming.select("id_range").distinct()
-        current = stored.join(checked_broadcast(touched), "id_range", "left_semi")
-        kept = current.join(incoming.select("reading_id"), "reading_id", "left_anti")
-        merged = kept.select(*incoming.columns).unionByName(incoming)
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = incoming
-    merged.repartition("id_range").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(table)
+    merge_into(spark, table, incoming, ["reading_id"], "id_range")
 
 
 def merge_new_readings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -24,17 +24,40 @@ def ddl(schema: T.StructType) -> str:
 
 def create_schema(spark: SparkSession, database: str, root: str, tables: dict[str, T.StructType],
                   replace: bool = False) -> None:
-    """Create the database and empty typed tables under ``root``.
+    """Create the database and empty typed tables under ``root`` (if absent).
 
-    With ``replace`` the database and its tables are dropped first (their
-    folders are not deleted; the next load replaces their contents).
+    Each table starts at ``<root>/<name>/a``; swapping loads alternate
+    between the slots ``a`` and ``b``. With ``replace`` the database and its
+    tables are dropped first (their folders are not deleted; the next load
+    replaces their contents).
     """
     if replace:
         spark.sql(f"DROP DATABASE IF EXISTS {_quote(database)} CASCADE")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     for name, schema in tables.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(database + '.' + name)} ({ddl(schema)}) "
-                  f"USING parquet LOCATION '{root}/{name}'")
+                  f"USING parquet LOCATION '{root}/{name}/a'")
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else ""
+
+
+def spare_slot(spark: SparkSession, table: str, folder: str) -> str:
+    """The slot (``a`` or ``b`` under folder) the table does not currently read."""
+    current = table_location(spark, table).rstrip("/")
+    return f"{folder}/b" if current.endswith("/a") else f"{folder}/a"
+
+
+def swap_location(spark: SparkSession, table: str, path: str) -> None:
+    """Point a table at a fully written folder, keeping its definition.
+
+    The switch is one catalog update, so readers see either the old or the
+    new contents, never a partial write.
+    """
+    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
 
 
 def reload_table(df: DataFrame, table: str) -> None:

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -66,3 +67,32 @@ def signature(spark: SparkSession, paths: list[str]) -> tuple:
             st = files.next()
             out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
     return tuple(sorted(out, key=str))
+
+
+def merge_into(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str],
+               partition_col: str, max_broadcast_partitions: int = 100_000) -> None:
+    """Upsert rows into a Parquet folder partitioned by ``partition_col``.
+
+    Only the partitions the incoming rows touch are read and rewritten
+    (dynamic partition overwrite); an incoming row replaces a stored one with
+    the same keys. Keys must determine the partition value. The merged
+    partitions are checkpointed before the overwrite so the write never reads
+    the files it replaces; Spark writes into a staging folder and moves
+    partitions in only when the job commits, so a failed merge leaves the
+    table as before, and re-applying the same rows changes nothing.
+    """
+    from aqlake.session import checkpoint_root
+
+    if path_exists(spark, table):
+        stored = spark.read.parquet(table)
+        touched = incoming.select(partition_col).distinct()
+        small = touched.limit(max_broadcast_partitions + 1).count() <= max_broadcast_partitions
+        current = stored.join(F.broadcast(touched) if small else touched, partition_col, "left_semi")
+        kept = current.join(incoming.select(*keys), keys, "left_anti")
+        merged = kept.select(*incoming.columns).unionByName(incoming)
+        checkpoint_root(spark)
+        merged = merged.checkpoint(eager=True)
+    else:
+        merged = incoming
+    merged.repartition(partition_col).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table)
