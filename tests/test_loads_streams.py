@@ -201,3 +201,17 @@ def test_scan_prunes_columns_and_pushes_site_filter(spark, sf001):
         ._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(site_id)" in plan
     assert "pm10" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_month_folder_prunes_partitions_and_time_table_pushes_filters(spark, odd):
+    folder = tempfile.mkdtemp(prefix="aqlake-month-") + "/readings"
+    loads.store_readings_by_month(spark, odd, folder=folder).collect()
+    plan = spark.read.parquet(folder).where("year = 2020 AND month = 3") \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    root = tempfile.mkdtemp(prefix="aqlake-ts-")
+    loads.load_timeseries(spark, odd, root=root).collect()
+    db = loads._database("aq_timeseries", odd)
+    plan = spark.table(f"{db}.readings").where("date_time >= TIMESTAMP '2020-01-01 00:00:00'") \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(date_time), GreaterThanOrEqual(date_time" in plan
