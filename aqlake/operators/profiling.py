@@ -81,7 +81,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for f in fields:
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            present = F.count(F.when(~F.isnan(F.col(f.name)), 1))
+            present = F.count(present_value(f.name, f.dataType))
         else:
             present = F.count(F.col(f.name))
         aggs.append(present.alias(f"_p{len(aggs)}"))

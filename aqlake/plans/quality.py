@@ -218,3 +218,53 @@ FROM names n LEFT JOIN s USING (column_name)
 CLEAN_READINGS_JOB_SQL = """
 SELECT * FROM clean_readings
 """
+
+_KEPT_READINGS_SQL = """
+kept AS (
+    SELECT object_id2 AS reading_id, site_id FROM raw_readings
+    WHERE site_id IS NOT NULL
+      AND CAST(date_trunc('second', timezone('UTC', try_strptime(date_time,
+              ['%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%d %H:%M:%S%z',
+               '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S.%f%z']))) AS TIMESTAMP)
+          BETWEEN TIMESTAMP '2015-01-01 00:00:00' AND TIMESTAMP '2023-10-22 00:00:00')"""
+
+CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH {_KEPT_READINGS_SQL}
+SELECT 'readings' AS table_name, 'duplicate_key' AS rule, 'reading_id' AS column_name,
+       (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM kept WHERE reading_id IS NOT NULL
+                                         GROUP BY reading_id HAVING count(*) > 1) d) AS violations
+UNION ALL SELECT 'readings', 'not_null', 'reading_id', (SELECT count(*) FROM kept WHERE reading_id IS NULL)
+UNION ALL SELECT 'readings', 'not_null', 'site_id', (SELECT count(*) FROM kept WHERE site_id IS NULL)
+UNION ALL SELECT 'stations', 'duplicate_key', 'site_id',
+       (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM station_list WHERE site_id IS NOT NULL
+                                         GROUP BY site_id HAVING count(*) > 1) d)
+UNION ALL SELECT 'stations', 'not_null', 'site_id', (SELECT count(*) FROM station_list WHERE site_id IS NULL)
+UNION ALL SELECT 'stations', 'max_length', 'station_name',
+       (SELECT count(*) FROM station_list WHERE length(station_name) > 45)
+UNION ALL SELECT 'constituencies', 'duplicate_key', 'constituency_id',
+       (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM constituency_list
+                                         WHERE constituency_id IS NOT NULL
+                                         GROUP BY constituency_id HAVING count(*) > 1) d)
+UNION ALL SELECT 'constituencies', 'not_null', 'constituency_id',
+       (SELECT count(*) FROM constituency_list WHERE constituency_id IS NULL)
+UNION ALL SELECT 'constituencies', 'max_length', 'constituency_name',
+       (SELECT count(*) FROM constituency_list WHERE length(constituency_name) > 45)
+UNION ALL SELECT 'measures', 'duplicate_key', 'measure',
+       (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM measure_list WHERE measure IS NOT NULL
+                                         GROUP BY measure HAVING count(*) > 1) d)
+UNION ALL SELECT 'measures', 'not_null', 'measure', (SELECT count(*) FROM measure_list WHERE measure IS NULL)
+UNION ALL SELECT 'measures', 'max_length', 'measure', (SELECT count(*) FROM measure_list WHERE length(measure) > 45)
+UNION ALL SELECT 'measures', 'max_length', 'desc', (SELECT count(*) FROM measure_list WHERE length("desc") > 256)
+UNION ALL SELECT 'measures', 'max_length', 'unit', (SELECT count(*) FROM measure_list WHERE length(unit) > 45)
+"""
+
+# Per raw column in table order: (position, name, stored type); the fifteen
+# measures follow the four leading columns.
+_RAW_COLUMNS = [("object_id2", "bigint"), ("date_time", "string"), ("site_id", "bigint"),
+                ("object_id", "double")] + [(m, "double") for m in schemas.MEASURES]
+
+PROFILE_COLUMNS_SQL = "WITH r AS (SELECT * FROM raw_readings WHERE site_id IS NOT NULL)\n" + "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, "
+    + (f'count("{c}") FILTER (WHERE NOT isnan("{c}"))' if t == "double" else f'count("{c}")')
+    + " AS present, count(*) AS rows FROM r"
+    for i, (c, t) in enumerate(_RAW_COLUMNS))

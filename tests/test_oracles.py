@@ -41,6 +41,8 @@ CASES = [
     ("site_sequences", "late_arrivals", "LATE_ARRIVALS_SQL"),
     ("quality", "clean_rejects", "CLEAN_REJECTS_SQL"),
     ("quality", "profile_numeric", "PROFILE_NUMERIC_SQL"),
+    ("quality", "profile_columns", "PROFILE_COLUMNS_SQL"),
+    ("quality", "constraint_violations", "CONSTRAINT_VIOLATIONS_SQL"),
     ("quality", "unassigned_stations", "UNASSIGNED_STATIONS_SQL"),
     ("quality", "orphan_readings", "ORPHAN_READINGS_SQL"),
     ("quality", "station_name_collisions", "STATION_NAME_COLLISIONS_SQL"),
