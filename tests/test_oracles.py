@@ -105,3 +105,48 @@ def test_ozone_running_means_at_larger_scale(spark):
     rows = check_query(site_sequences.ozone_daily_max_8h(spark, data_dir), data_dir,
                        site_sequences.OZONE_DAILY_MAX_8H_SQL)
     assert rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_percentiles_stay_within_rank_tolerance(spark, folder):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from aqlake.plans import inputs, site_stats
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    approx = {r.site_id: r for r in site_stats.approx_site_percentiles(spark, data_dir).collect()}
+    values = inputs.clean_readings(spark, data_dir).where(F.col("no2").isNotNull()) \
+        .groupBy("site_id").agg(F.sort_array(F.collect_list(F.col("no2").cast("double"))).alias("v")).collect()
+    assert set(approx) == {r.site_id for r in values}
+    for r in values:
+        n = len(r.v)
+        got = approx[r.site_id]
+        assert got.n == n
+        for q, p in ((0.5, got.p50), (0.95, got.p95)):
+            ranks = [i + 1 for i, x in enumerate(r.v) if x == p]
+            assert ranks, "the estimate must be one of the site's values"
+            # A rank is a whole number, so below 100 values one rank of slack is the best possible.
+            assert min(abs(k - q * n) for k in range(ranks[0], ranks[-1] + 1)) <= max(0.01 * n, 1.0) + 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_distinct_sites_within_five_percent(spark, folder):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from aqlake.plans import inputs, site_series
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    got = {(r.year, r.month): r.approx_sites
+           for r in site_series.approx_distinct_sites_per_month(spark, data_dir).collect()}
+    exact = inputs.clean_readings(spark, data_dir).groupBy(
+        F.year("date_time").alias("y"), F.month("date_time").alias("m")).agg(
+        F.count_distinct("site_id").alias("n")).collect()
+    assert set(got) == {(r.y, r.m) for r in exact}
+    for r in exact:
+        assert abs(got[(r.y, r.m)] - r.n) <= 0.05 * r.n
