@@ -4,9 +4,9 @@ monthly station rankings.
 
 Readings meet the station dimension on site_id. Where the answer is an
 aggregate per area, readings are first reduced to one row per site (or per
-site and period), so the join carries one row per site and needs no
-broadcast; the wide table, which keeps every reading, broadcasts the station
-dimension only after a size check.
+site and period), so the join carries one row per site; the wide table,
+which keeps every reading, broadcasts the station dimension only after a
+size check.
 """
 
 from __future__ import annotations
@@ -167,3 +167,26 @@ FROM m
 ASSIGN_STATIONS_SQL = """
 SELECT site_id, station_name, constituency_id, latitude, longitude FROM resolved_stations
 """
+
+LOAD_BOUNDARIES_SQL = """
+WITH f AS (
+    SELECT replace(regexp_replace(file_name, '\\.geojson$', ''), '_', ' ') AS area_name,
+           CAST(content AS JSON) AS j
+    FROM boundary_files),
+g AS (
+    SELECT area_name,
+           CASE j->>'type'
+             WHEN 'Polygon' THEN [CAST(j->'coordinates' AS DOUBLE[][][])]
+             WHEN 'MultiPolygon' THEN CAST(j->'coordinates' AS DOUBLE[][][][])
+             WHEN 'Feature' THEN CASE j->'geometry'->>'type'
+                 WHEN 'Polygon' THEN [CAST(j->'geometry'->'coordinates' AS DOUBLE[][][])]
+                 ELSE CAST(j->'geometry'->'coordinates' AS DOUBLE[][][][]) END
+             WHEN 'FeatureCollection' THEN flatten(list_transform(CAST(j->'features' AS JSON[]),
+                 lambda x: CASE x->'geometry'->>'type'
+                        WHEN 'Polygon' THEN [CAST(x->'geometry'->'coordinates' AS DOUBLE[][][])]
+                        ELSE CAST(x->'geometry'->'coordinates' AS DOUBLE[][][][]) END))
+           END AS geometry
+    FROM f)
+SELECT c.constituency_id, c.constituency_name, g.geometry
+FROM constituency_list c JOIN g ON g.area_name = c.constituency_name
+"""

@@ -268,3 +268,40 @@ PROFILE_COLUMNS_SQL = "WITH r AS (SELECT * FROM raw_readings WHERE site_id IS NO
     + (f'count("{c}") FILTER (WHERE NOT isnan("{c}"))' if t == "double" else f'count("{c}")')
     + " AS present, count(*) AS rows FROM r"
     for i, (c, t) in enumerate(_RAW_COLUMNS))
+
+BOUNDARY_CHECKS_SQL = """
+WITH f AS (
+    SELECT file_name, replace(regexp_replace(file_name, '\\.geojson$', ''), '_', ' ') AS area_name,
+           CASE WHEN json_valid(content) THEN CAST(content AS JSON) END AS j
+    FROM boundary_files),
+t AS (
+    SELECT file_name, area_name, j,
+           CASE j->>'type'
+             WHEN 'Polygon' THEN 'Polygon' WHEN 'MultiPolygon' THEN 'MultiPolygon'
+             WHEN 'Feature' THEN j->'geometry'->>'type'
+             WHEN 'FeatureCollection' THEN CASE WHEN json_array_length(j->'features') = 1
+                 THEN j->'features'->0->'geometry'->>'type' ELSE 'MultiPolygon' END
+           END AS gtype
+    FROM f),
+g AS (
+    SELECT file_name, area_name, CASE WHEN gtype IN ('Polygon', 'MultiPolygon') THEN gtype END AS geometry_type,
+           CASE j->>'type'
+             WHEN 'Polygon' THEN [CAST(j->'coordinates' AS DOUBLE[][][])]
+             WHEN 'MultiPolygon' THEN CAST(j->'coordinates' AS DOUBLE[][][][])
+             WHEN 'Feature' THEN CASE j->'geometry'->>'type'
+                 WHEN 'Polygon' THEN [CAST(j->'geometry'->'coordinates' AS DOUBLE[][][])]
+                 ELSE CAST(j->'geometry'->'coordinates' AS DOUBLE[][][][]) END
+             WHEN 'FeatureCollection' THEN flatten(list_transform(CAST(j->'features' AS JSON[]),
+                 lambda x: CASE x->'geometry'->>'type'
+                        WHEN 'Polygon' THEN [CAST(x->'geometry'->'coordinates' AS DOUBLE[][][])]
+                        ELSE CAST(x->'geometry'->'coordinates' AS DOUBLE[][][][]) END))
+           END AS geometry
+    FROM t)
+SELECT g.file_name, g.area_name, g.geometry_type,
+       CAST(len(g.geometry) AS INTEGER) AS parts,
+       CAST(len(flatten(g.geometry)) AS INTEGER) AS rings,
+       CAST(list_sum(list_transform(flatten(g.geometry), lambda r: len(r))) AS INTEGER) AS vertices,
+       list_bool_and(list_transform(flatten(g.geometry), lambda r: len(r) >= 4 AND r[1] = r[-1])) AS closed,
+       c.constituency_id AS matched_id
+FROM g LEFT JOIN constituency_list c ON c.constituency_name = g.area_name
+"""

@@ -42,6 +42,7 @@ CASES = [
     ("quality", "clean_rejects", "CLEAN_REJECTS_SQL"),
     ("quality", "profile_numeric", "PROFILE_NUMERIC_SQL"),
     ("quality", "profile_columns", "PROFILE_COLUMNS_SQL"),
+    ("quality", "boundary_checks", "BOUNDARY_CHECKS_SQL"),
     ("quality", "constraint_violations", "CONSTRAINT_VIOLATIONS_SQL"),
     ("quality", "unassigned_stations", "UNASSIGNED_STATIONS_SQL"),
     ("quality", "orphan_readings", "ORPHAN_READINGS_SQL"),
@@ -49,6 +50,7 @@ CASES = [
     ("quality", "station_catalog", "STATION_CATALOG_SQL"),
     ("quality", "clean_readings_job", "CLEAN_READINGS_JOB_SQL"),
     ("area_queries", "assign_stations", "ASSIGN_STATIONS_SQL"),
+    ("area_queries", "load_boundaries", "LOAD_BOUNDARIES_SQL"),
     ("area_queries", "constituency_means", "CONSTITUENCY_MEANS_SQL"),
     ("area_queries", "constituency_latest", "CONSTITUENCY_LATEST_SQL"),
     ("area_queries", "constituency_year_over_year", "CONSTITUENCY_YEAR_OVER_YEAR_SQL"),
