@@ -150,3 +150,30 @@ SELECT coalesce(c.site_id, t.site_id) AS site_id,
        CASE WHEN c.site_id IS NOT NULL THEN 'version' ELSE 'list' END AS source
 FROM t FULL OUTER JOIN c ON t.site_id = c.site_id
 """
+
+STATION_REASSIGNMENTS_SQL = f"""
+WITH {_HISTORY_SQL},
+t AS (SELECT DISTINCT site_id, station_name, latitude, longitude FROM station_list),
+c AS (SELECT * FROM h WHERE valid_to IS NULL),
+up AS (
+    SELECT coalesce(c.site_id, t.site_id) AS site_id,
+           CASE WHEN c.site_id IS NOT NULL THEN c.latitude ELSE t.latitude END AS latitude,
+           CASE WHEN c.site_id IS NOT NULL THEN c.longitude ELSE t.longitude END AS longitude
+    FROM t FULL OUTER JOIN c ON t.site_id = c.site_id),
+up_hits AS (
+    SELECT p.site_id, e.constituency_id, e.part_key,
+           sum(CASE WHEN (e.y1 > p.latitude) <> (e.y2 > p.latitude)
+                     AND p.longitude < e.x1 + (p.latitude - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)
+                    THEN 1 ELSE 0 END) AS crossings,
+           bool_or((e.x2 - e.x1) * (p.latitude - e.y1) - (e.y2 - e.y1) * (p.longitude - e.x1) = 0
+                   AND p.longitude BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                   AND p.latitude BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge
+    FROM up p CROSS JOIN bf_edges e
+    WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL
+    GROUP BY ALL),
+new_area AS (SELECT DISTINCT site_id, constituency_id FROM up_hits WHERE crossings % 2 = 1 AND NOT on_edge)
+SELECT up.site_id, o.constituency_id AS old_constituency_id, n.constituency_id AS new_constituency_id
+FROM up LEFT JOIN resolved_stations o ON o.site_id = up.site_id
+LEFT JOIN new_area n ON n.site_id = up.site_id
+WHERE o.constituency_id IS DISTINCT FROM n.constituency_id
+"""

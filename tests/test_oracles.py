@@ -59,6 +59,7 @@ CASES = [
     ("station_history", "station_history", "STATION_HISTORY_SQL"),
     ("station_history", "asof_station_readings", "ASOF_STATION_READINGS_SQL"),
     ("station_history", "upsert_stations", "UPSERT_STATIONS_SQL"),
+    ("station_history", "station_reassignments", "STATION_REASSIGNMENTS_SQL"),
     ("loads", "store_readings_by_month", "STORE_READINGS_BY_MONTH_SQL"),
     ("loads", "load_relational", "LOAD_RELATIONAL_SQL"),
     ("loads", "load_timeseries", "LOAD_TIMESERIES_SQL"),
