@@ -28,6 +28,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def _versions(spark: SparkSession, folder: str) -> list[tuple[int, bool]]:
     fs, p, jvm = _fs(spark, folder)
     if not fs.exists(p):
