@@ -89,14 +89,15 @@ def merge_into(spark: SparkSession, table: str, incoming: DataFrame, keys: list[
     from aqlake.session import checkpoint_root
 
     if path_exists(spark, table):
+        # Used three times below: cut its lineage once instead of recomputing it.
+        checkpoint_root(spark)
+        incoming = incoming.checkpoint(eager=True)
         stored = spark.read.parquet(table)
         touched = incoming.select(partition_col).distinct()
         small = touched.limit(max_broadcast_partitions + 1).count() <= max_broadcast_partitions
         current = stored.join(F.broadcast(touched) if small else touched, partition_col, "left_semi")
         kept = current.join(incoming.select(*keys), keys, "left_anti")
-        merged = kept.select(*incoming.columns).unionByName(incoming)
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
+        merged = kept.select(*incoming.columns).unionByName(incoming).checkpoint(eager=True)
     else:
         merged = incoming
     merged.repartition(partition_col).write.mode("overwrite") \
