@@ -160,3 +160,42 @@ def test_column_helpers(spark):
     other = spark.createDataFrame([("c", 3)], "s string, extra int")
     stacked = columns.union_by_name([df, other])
     assert stacked.count() == 3 and "extra" in stacked.columns
+
+
+def _regular(cx, cy, r, n, turn):
+    import math
+
+    pts = [(round((cx + r * math.cos(turn + 2 * math.pi * k / n)) * 64) / 64,
+            round((cy + r * math.sin(turn + 2 * math.pi * k / n)) * 64) / 64) for k in range(n)]
+    return pts + [pts[0]]
+
+
+def test_band_join_matches_brute_force_on_generated_polygons(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.integers(min_value=3, max_value=40), st.floats(min_value=0.0, max_value=6.28),
+           st.integers(min_value=0, max_value=10_000))
+    def check(n, turn, seed):
+        rng = random.Random(seed)
+        outer = _regular(0.0, 0.0, 4.0, n, turn)
+        hole = list(reversed(_regular(0.25, -0.25, 1.5, max(3, n // 2), turn / 2)))
+        island = _regular(10.0, 1.0, 1.0, 5, 0.3)
+        geometry = [[outer, hole], [island]]
+        areas = spark.createDataFrame([(1, [[[list(p) for p in ring] for ring in part] for part in geometry])],
+                                      "constituency_id long, geometry array<array<array<array<double>>>>")
+        points = [(i, rng.uniform(-5, 12), rng.uniform(-5, 5)) for i in range(300)]
+        vertices = [p for part in geometry for ring in part for p in ring]
+        points += [(1000 + i, x, y) for i, (x, y) in enumerate(vertices)]
+        points += [(2000 + i, (a[0] + b[0]) / 2, (a[1] + b[1]) / 2)
+                   for i, (a, b) in enumerate(zip(outer, outer[1:]))]
+        pts = spark.createDataFrame(points, "pid long, x double, y double")
+        located = spatial.locate_points(pts, spatial.boundary_edges(areas), ["pid"])
+        inside = located.where((F.col("crossings") % 2 == 1) & ~F.col("on_edge"))
+        got = {r.pid for r in inside.select("pid").distinct().collect()}
+        expected = {pid for pid, x, y in points if _inside_brute(x, y, geometry)}
+        assert got == expected
+        assert not {pid for pid in got if 1000 <= pid < 2000}
+
+    check()
