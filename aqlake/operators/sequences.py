@@ -35,8 +35,11 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     row = F.struct(*[F.col(c) for c in fields])
     staged = df.withColumn("_bucket", bucket)
     local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    staged = staged.withColumn("_prev", F.lag(row).over(local))
-    lasts = staged.groupBy(*keys, "_bucket").agg(F.max(row).alias("_last"))
+    staged = staged.withColumn("_prev", F.lag(row).over(local)) \
+        .withColumn("_next", F.lead(F.lit(1)).over(local))
+    # The last row of each bucket comes from the same window (no next row),
+    # so it needs no second shuffle of the rows.
+    lasts = staged.where(F.col("_next").isNull()).select(*keys, "_bucket", row.alias("_last"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
     carry_in = lasts.select(*keys, "_bucket", F.lag("_last").over(across).alias("_carry_in"))
     joined = staged.join(carry_in, keys + ["_bucket"], "left")
