@@ -30,8 +30,8 @@ GEOJSON_SCHEMA = (
     f"features array<struct<type string, geometry struct<{_GEOMETRY_FIELDS}>>>"
 )
 
-# Largest exploded band-edge table shipped to every task.
-EDGE_BROADCAST_LIMIT = 2_000_000
+# Largest exploded band-edge table shipped to every task (about 60 bytes a row).
+EDGE_BROADCAST_LIMIT = 500_000
 
 
 def _parts(gtype: Column, coords: Column) -> Column:
