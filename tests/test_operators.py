@@ -199,3 +199,26 @@ def test_band_join_matches_brute_force_on_generated_polygons(spark):
         assert not {pid for pid in got if 1000 <= pid < 2000}
 
     check()
+
+
+def test_calendar_helpers(spark):
+    from aqlake.functions import naming, timefmt
+
+    df = spark.createDataFrame([("2024-02-29 23:59:59",), ("2023-01-02 00:00:00",)], "s string") \
+        .withColumn("t", F.to_timestamp("s"))
+    rows = df.select(
+        timefmt.format_timestamp("t").alias("text"), timefmt.iso_weekday("t").alias("dow"),
+        timefmt.hours_in_month(F.year("t"), F.month("t")).alias("hours"),
+        timefmt.bucket_start("t", 6 * 3600).alias("bucket"),
+        timefmt.in_year("t", 2024).alias("in2024"),
+    ).collect()
+    assert [r.text for r in rows] == ["2024-02-29 23:59:59", "2023-01-02 00:00:00"]
+    assert [r.dow for r in rows] == [4, 1]
+    assert [r.hours for r in rows] == [696, 744]
+    assert str(rows[0].bucket) == "2024-02-29 18:00:00"
+    assert [r.in2024 for r in rows] == [True, False]
+    names = spark.createDataFrame([("Lowmoor_South.geojson",), ("a_b_c.geojson",)], "f string") \
+        .select(naming.area_name_from_file("f").alias("n")).collect()
+    assert [r.n for r in names] == ["Lowmoor South", "a b c"]
+    assert spark.createDataFrame([("  Cinder Way ",)], "s string") \
+        .select(naming.normal_name("s").alias("n")).first().n == "cinder way"
