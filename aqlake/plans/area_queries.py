@@ -116,6 +116,32 @@ def monthly_station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.rank().over(w).alias("rank"))
 
 
+def area_daily_exceedances(spark: SparkSession, data_dir: str, no2_limit: float = 200.0,
+                           pm10_limit: float = 50.0) -> DataFrame:
+    """Per area and UTC day: how many resolved stations reported, and how many
+    exceeded the NO2 hourly limit (an hourly mean above ``no2_limit``) or the
+    PM10 daily limit (a daily mean above ``pm10_limit``), for a daily map.
+
+    Readings are reduced to hours, then to one row per site and day, before
+    they meet the station dimension.
+    """
+    clean = inputs.clean_readings(spark, data_dir)
+    hourly = clean.groupBy("site_id", F.date_trunc("hour", "date_time").alias("h")).agg(
+        F.avg("no2").alias("no2"), F.sum(F.col("pm10").cast("double")).alias("s_pm10"),
+        F.count("pm10").alias("n_pm10"))
+    daily = hourly.groupBy("site_id", F.to_date("h").alias("day")).agg(
+        F.max("no2").alias("max_hourly_no2"),
+        F.try_divide(F.sum("s_pm10"), F.sum("n_pm10")).alias("pm10_mean"))
+    flagged = daily.select(
+        "site_id", "day",
+        (F.coalesce(F.col("max_hourly_no2") > no2_limit, F.lit(False))
+         | F.coalesce(F.col("pm10_mean") > pm10_limit, F.lit(False))).alias("exceeded"))
+    placed = inputs.resolved_stations(spark, data_dir).select("site_id", "constituency_id")
+    return flagged.join(placed, "site_id").groupBy("constituency_id", "day").agg(
+        F.count(F.lit(1)).alias("stations_reporting"),
+        F.count(F.when(F.col("exceeded"), 1)).alias("stations_exceeding"))
+
+
 CONSTITUENCY_MEANS_SQL = """
 SELECT s.constituency_id, c.constituency_name, count(DISTINCT r.site_id) AS stations, count(*) AS readings,
        avg(r.no2) AS mean_no2, avg(r.pm2_5) AS mean_pm2_5
@@ -190,3 +216,17 @@ g AS (
 SELECT c.constituency_id, c.constituency_name, g.geometry
 FROM constituency_list c JOIN g ON g.area_name = c.constituency_name
 """
+
+AREA_DAILY_EXCEEDANCES_SQL = """
+WITH hourly AS (
+    SELECT site_id, date_trunc('hour', date_time) AS h, avg(no2) AS no2,
+           sum(CAST(pm10 AS DOUBLE)) AS s_pm10, count(pm10) AS n_pm10
+    FROM clean_readings GROUP BY 1, 2),
+daily AS (
+    SELECT site_id, CAST(h AS DATE) AS day, max(no2) AS mx, sum(s_pm10) / nullif(sum(n_pm10), 0) AS pm10
+    FROM hourly GROUP BY 1, 2)
+SELECT s.constituency_id, d.day, count(*) AS stations_reporting,
+       count(*) FILTER (WHERE coalesce(d.mx > 200, false) OR coalesce(d.pm10 > 50, false)) AS stations_exceeding
+FROM daily d JOIN resolved_stations s ON d.site_id = s.site_id
+GROUP BY 1, 2
+"""

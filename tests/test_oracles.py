@@ -56,6 +56,7 @@ CASES = [
     ("area_queries", "constituency_year_over_year", "CONSTITUENCY_YEAR_OVER_YEAR_SQL"),
     ("area_queries", "wide_readings", "WIDE_READINGS_SQL"),
     ("area_queries", "monthly_station_ranking", "MONTHLY_STATION_RANKING_SQL"),
+    ("area_queries", "area_daily_exceedances", "AREA_DAILY_EXCEEDANCES_SQL"),
     ("station_history", "station_history", "STATION_HISTORY_SQL"),
     ("station_history", "asof_station_readings", "ASOF_STATION_READINGS_SQL"),
     ("station_history", "upsert_stations", "UPSERT_STATIONS_SQL"),
