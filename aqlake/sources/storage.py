@@ -33,6 +33,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under a path; none if it doesn't exist."""
+    fs, p, _ = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
 def _versions(spark: SparkSession, folder: str) -> list[tuple[int, bool]]:
     fs, p, jvm = _fs(spark, folder)
     if not fs.exists(p):
