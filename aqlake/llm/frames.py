@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,3 +46,13 @@ def running_totals(rows: DataFrame, order: list[str], values: dict[str, str]) ->
     joined = local.join(F.broadcast(starts), "_range")
     return joined.select(*rows.columns, *(
         (F.col(name) + F.col(f"_start_{name}")).alias(name) for name in values))
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`settle`, but as compressed Parquet: for large intermediate tables.
+
+    The files stay in the checkpoint folder, which is scratch space of the cluster.
+    """
+    path = f"{checkpoint_root(rows.sparkSession)}/tables/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
