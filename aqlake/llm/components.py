@@ -11,9 +11,10 @@ from aqlake.llm.frames import settle
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every node in ``links`` (columns ``a, b``) its component: ``node, root``.
 
-    Each round maps every node to its smallest neighbour, or to itself if that is
-    smaller, and rewrites the links between the nodes mapped to, until none is left.
-    The rounds' maps then follow one another. A node with very many links costs no
+    The root is one of the component's nodes. Each round puts the nodes in a new random
+    order, maps each to the first of itself and its neighbours, and rewrites the links
+    between the nodes mapped to, until none is left. Random orders keep the number of
+    rounds small for long chains as well. The rounds' maps then follow one another. A node with very many links costs no
     more than others: minima are combined before they are shuffled, and joins on such
     a node are split. Links from a node to itself are ignored.
     """
@@ -21,7 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     maps = []
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = settle(both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("node"), F.least("a", "low").alias("root")))
+        place = lambda node: F.xxhash64(node, F.lit(len(maps)))
+        nearest = both.groupBy("a").agg(F.min_by("b", place("b")).alias("low"))
+        low = settle(nearest.select(F.col("a").alias("node"), F.when(place("low") < place("a"), F.col("low")).otherwise(F.col("a")).alias("root")))
         maps.append(low)
         moved = links.join(low.select(F.col("node").alias("a"), F.col("root").alias("a2")), "a") \
             .select("b", F.col("a2").alias("a"))

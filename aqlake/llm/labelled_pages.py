@@ -39,6 +39,7 @@ PAGES = (
     f"<body><article data-keep><header><h1>A new bridge</h1></header><section><p>{_LONG}</p><p>{_SHORT}</p></section><section><h2>Costs</h2><p>{_MIDDLE}</p></section></article>"
     f"<section class='comments'>{_COMMENTS}</section><div class='sponsored'><p>{_ADVERT}</p></div></body>",
     f"<body><h1 data-keep>A new bridge</h1><p data-keep>{_LONG}</p><p data-keep>{_MIDDLE}</p><p data-keep>{_SHORT}</p></body>",
+    f"<div data-keep>{_MIDDLE}</div>", f"<p data-keep>{_MIDDLE}</p><div data-keep>{_SHORT}</div>", f"<div data-keep>{_SHORT}</div><div data-keep>{_LONG}</div>",
     f"<p data-keep>{_MIDDLE}</p>", f"<p data-keep>{_SHORT}</p><p data-keep>{_MIDDLE}</p>", f"<body><p data-keep>{_LONG}</p></body>",
     f"<p data-keep>{_MIDDLE}</p><div data-keep>{_LONG}</div><div><p data-keep>{_LONG}</p></div>",
     f"<body><ul class='pagination'><li><a href='2'>2</a></li></ul><div class='alert'><p>{_MIDDLE}</p></div><div class='subscribe'>{_FORM}</div></body>",

@@ -91,7 +91,7 @@ def commit_batch(spark: SparkSession, store: str, batch: str, counts: DataFrame,
         .write.mode("overwrite").parquet(f"{store}/ledger/{place}")
     written = spark.read.schema(LEDGER).parquet(f"{store}/ledger/{place}")
     old = _ledger(spark, store, version)
-    gone = old.join(written.select("doc_id"), F.col("doc_id").eqNullSafe(written["doc_id"]), "left_semi") if batches else old
+    gone = old.join(written.select(F.col("doc_id").alias("new_id")), F.col("doc_id").eqNullSafe(F.col("new_id")), "left_semi")
     signed = written.where("tokens is not null").select("source", "lang", "tokens", F.lit(1).alias("documents")).unionByName(
         gone.select("source", "lang", (-F.col("tokens")).alias("tokens"), F.lit(-1).alias("documents")))
     signed.groupBy("source", "lang").agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")) \
