@@ -8,7 +8,7 @@ per-bucket summary table:
 
 * :func:`with_previous` - the previous row of the series (lag) for every row;
 * :func:`trailing_range_stats` - count and mean over a trailing time range,
-  with each row copied once into the next bucket as look-back context;
+  from running totals that each second enters and leaves;
 * :func:`running_max_before` - the greatest value among rows earlier in a
   global order, via per-range maxima and a prefix over ranges.
 
@@ -53,25 +53,28 @@ def trailing_range_stats(df: DataFrame, keys: list[str], ts: str, value: str,
     """Count and mean of ``value`` over rows of the same keys with time in
     (t - seconds, t] (or [t - seconds, t] when ``lower_open`` is false).
 
-    Day buckets are used; the window must not exceed one day. Each row is
-    also placed in the next day's bucket as context, so every bucket sees
-    all rows its trailing windows reach, and only the bucket's own rows are
-    kept.
+    Values are added up per second first. Each second then enters a running total
+    at its time and leaves it again once the window has passed, so the work grows
+    with the rows and not with the window. Running totals are kept within days and
+    joined by each day's start. Sums are decimal: what enters leaves exactly.
     """
-    if seconds > 86400:
-        raise ValueError("trailing window longer than the one-day bucket")
-    base = df.withColumn("_t", F.unix_seconds(F.col(ts))).withColumn("_day", F.to_date(F.col(ts)))
-    own = base.withColumn("_own", F.lit(True))
-    context = base.withColumn("_day", F.date_add("_day", 1)).withColumn("_own", F.lit(False))
-    both = own.unionByName(context)
-    lo = -(seconds - 1) if lower_open else -seconds
-    w = Window.partitionBy(*keys, "_day").orderBy("_t").rangeBetween(lo, 0)
-    stats = both.select(
-        "*",
-        F.count(value).over(w).alias("_n"),
-        F.avg(value).over(w).alias("_mean"),
-    )
-    return stats.where("_own").drop("_t", "_day", "_own")
+    rows = df.withColumn("_t", F.unix_seconds(F.col(ts)))
+    number = F.col(value).cast("double").cast("decimal(38,10)")
+    per_second = rows.groupBy(*keys, "_t").agg(F.sum(number).alias("_s"), F.count(value).alias("_c"))
+    per_second = per_second.withColumn("_s", F.coalesce("_s", F.lit(0).cast("decimal(38,10)")))
+    leaves = per_second.select(*keys, (F.col("_t") + seconds + (0 if lower_open else 1)).alias("_t"), (-F.col("_s")).alias("_s"), (-F.col("_c")).alias("_c"))
+    moves = per_second.unionByName(leaves).groupBy(*keys, "_t").agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c")) \
+        .withColumn("_day", F.expr("_t div 86400"))
+    inside = Window.partitionBy(*keys, "_day").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moves.groupBy(*keys, "_day").agg(F.sum("_s").alias("_ds"), F.sum("_c").alias("_dc"))
+    starts = days.select(*keys, "_day", F.sum("_ds").over(before).alias("_s0"), F.sum("_dc").over(before).alias("_c0"))
+    totals = moves.select(*keys, "_t", "_day", F.sum("_s").over(inside).alias("_s"), F.sum("_c").over(inside).alias("_c")) \
+        .join(starts, [*keys, "_day"]).select(
+            *keys, "_t", (F.col("_s") + F.coalesce("_s0", F.lit(0).cast("decimal(38,10)"))).cast("double").alias("_sum"),
+            (F.col("_c") + F.coalesce("_c0", F.lit(0))).alias("_n"))
+    return rows.join(totals, [*keys, "_t"]).select(
+        *df.columns, "_n", F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("_mean"))
 
 
 def running_max_before(df: DataFrame, order_col: str, value: str, span: int) -> DataFrame:

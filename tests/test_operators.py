@@ -222,3 +222,12 @@ def test_calendar_helpers(spark):
     assert [r.n for r in names] == ["Lowmoor South", "a b c"]
     assert spark.createDataFrame([("  Cinder Way ",)], "s string") \
         .select(naming.normal_name("s").alias("n")).first().n == "cinder way"
+
+
+def test_trailing_stats_of_a_busy_day_and_a_long_window(spark):
+    rows = spark.range(40_000).selectExpr("1L AS site_id", "timestamp_seconds(86000 + id * 2) AS ts", "cast(id AS float) AS v")
+    got = {r.n: r.v for r in sequences.trailing_range_stats(rows, ["site_id"], "ts", "v", 50_000)
+           .selectExpr("_n AS n", "v").where("v IN (0, 100, 39999)").collect()}
+    assert got == {1: 0.0, 101: 100.0, 25_000: 39999.0}
+    last = sequences.trailing_range_stats(rows, ["site_id"], "ts", "v", 200_000).where("v = 39999").first()
+    assert last["_n"] == 40_000 and abs(last["_mean"] - 19999.5) < 1e-9
