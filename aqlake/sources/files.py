@@ -23,7 +23,7 @@ def _nullify_text(c: str) -> F.Column:
 def cast_by_name(df: DataFrame, schema: T.StructType, case_insensitive: bool = True) -> DataFrame:
     """Select the schema's columns by name and cast each; missing columns are null.
 
-    Integral targets are cast through double so that text such as ``203.0`` loads.
+    Whole numbers are read as such; text such as ``203.0`` goes through double.
     """
     lookup = {c.lower() if case_insensitive else c: c for c in df.columns}
     cols = []
@@ -36,7 +36,8 @@ def cast_by_name(df: DataFrame, schema: T.StructType, case_insensitive: bool = T
         if isinstance(df.schema[src].dataType, T.StringType):
             value = _nullify_text(src)
         if isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType)):
-            value = value.cast("string").try_cast("double").cast(field.dataType)
+            text = value.cast("string")
+            value = F.coalesce(text.try_cast("bigint"), text.try_cast("double").cast("bigint")).cast(field.dataType)
         elif isinstance(field.dataType, (T.FloatType, T.DoubleType)):
             value = value.cast("string").try_cast("double")
             value = F.nanvl(value, F.lit(None).cast("double")).cast(field.dataType)

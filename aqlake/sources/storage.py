@@ -98,7 +98,7 @@ def merge_into(spark: SparkSession, table: str, incoming: DataFrame, keys: list[
         # Used three times below: cut its lineage once instead of recomputing it.
         checkpoint_root(spark)
         incoming = incoming.checkpoint(eager=True)
-        stored = spark.read.parquet(table)
+        stored = spark.read.schema(incoming.schema).parquet(table)  # a table may have no rows yet
         touched = incoming.select(partition_col).distinct()
         small = touched.limit(max_broadcast_partitions + 1).count() <= max_broadcast_partitions
         current = stored.join(F.broadcast(touched) if small else touched, partition_col, "left_semi")
