@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aqlake import schemas
 from aqlake.operators import cleaning, spatial
@@ -17,14 +18,19 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_readings(tables.raw_readings(spark, data_dir))
 
 
-def kept_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def kept_readings(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Typed rows that cleaning keeps, copies not yet collapsed.
 
     Enough for aggregates that copies cannot change (max, min, distinct counts),
-    which then skip the de-duplicating shuffle.
+    which then skip the de-duplicating shuffle. With a ``year``, rows whose time text
+    lies more than a day outside it are skipped in the Parquet scan; the exact year is
+    still for the caller to select, since offsets move times across its ends.
     """
     ensure_utc(spark)
-    return cleaning.kept_readings(tables.raw_readings(spark, data_dir))
+    raw = tables.raw_readings(spark, data_dir)
+    if year is not None:
+        raw = raw.where(F.col("date_time").between(f"{year - 1:04d}-12-31", f"{year + 1:04d}-01-02~"))
+    return cleaning.kept_readings(raw)
 
 
 def areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +54,9 @@ def resolved_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     if cached is None:
         stations = spatial.assign_stations(tables.station_list(spark, data_dir), areas(spark, data_dir))
         cached = stations.persist()
-        for old in _STATION_CACHE.values():
-            old.unpersist()
+        for (application, *_), old in _STATION_CACHE.items():
+            if application == key[0]:  # frames of a stopped session went with it
+                old.unpersist()
         _STATION_CACHE.clear()
         _STATION_CACHE[key] = cached
     return cached

@@ -18,7 +18,7 @@ from aqlake.operators.joins import checked_broadcast
 from aqlake.plans import inputs
 from aqlake.session import ensure_utc, job_folder
 from aqlake.sources import tables
-from aqlake.sources.storage import latest_version, next_version_path
+from aqlake.sources.storage import next_version_path
 
 
 def history(versions: DataFrame) -> DataFrame:
@@ -86,17 +86,13 @@ def merge_current_versions(stations: DataFrame, intervals: DataFrame) -> DataFra
 def upsert_stations(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge current versions into the stations table and return the new table.
 
-    The table is a folder of committed versions; each merge reads the latest
-    committed one (the station list on the first run), writes the next, and
-    readers only ever see complete versions. Re-applying the same log gives
-    identical content.
+    The table is a folder of committed versions: each merge starts from the station
+    list as it is now, writes the next version, and readers only ever see complete
+    ones. Re-applying the same log gives identical content.
     """
     ensure_utc(spark)
     folder = table or job_folder(spark, data_dir, "stations_upserted")
-    current = latest_version(spark, folder)
-    base = spark.read.parquet(current).select("site_id", "station_name", "latitude", "longitude") \
-        if current else tables.station_list(spark, data_dir)
-    merged = merge_current_versions(base, station_history(spark, data_dir))
+    merged = merge_current_versions(tables.station_list(spark, data_dir), station_history(spark, data_dir))
     path = next_version_path(spark, folder)
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -40,7 +40,7 @@ def peak_reading(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFr
     M is the maximum nox of the clean readings of ``year``; every clean reading
     of any year equal to M is reported with its resolved station's name.
     """
-    kept = inputs.kept_readings(spark, data_dir)
+    kept = inputs.kept_readings(spark, data_dir, year)
     peak = kept.where(in_year("date_time", year)).agg(F.max("nox"))
     # The equality runs on the raw rows first, so times are parsed only for
     # the few rows that carry the peak value.
@@ -62,7 +62,7 @@ def _name_means(spark: SparkSession, data_dir: str, readings: DataFrame) -> Data
 
 def rush_hour_means(spark: SparkSession, data_dir: str, year: int = 2022, hour: int = 8) -> DataFrame:
     """Mean PM2.5 and volatile PM2.5 per station name in one hour of day of one year."""
-    kept = inputs.kept_readings(spark, data_dir)
+    kept = inputs.kept_readings(spark, data_dir, year)
     picked = collapse_copies(kept.where(in_year("date_time", year) & (hour_of("date_time") == hour)))
     return _name_means(spark, data_dir, picked)
 

@@ -154,3 +154,21 @@ def test_approximate_distinct_sites_within_five_percent(spark, folder):
     assert set(got) == {(r.y, r.m) for r in exact}
     for r in exact:
         assert abs(got[(r.y, r.m)] - r.n) <= 0.05 * r.n
+
+
+def test_one_year_is_selected_in_the_scan(spark, sf001):
+    from aqlake.plans import inputs
+
+    plan = inputs.kept_readings(spark, sf001, 2022)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date_time,2021-12-31)" in plan
+
+
+def test_stations_in_a_second_session(spark, sf001, monkeypatch):
+    from aqlake.plans import inputs
+
+    class Gone:
+        def unpersist(self):
+            raise AssertionError("a stopped session's frame was touched")
+
+    monkeypatch.setattr(inputs, "_STATION_CACHE", {("stopped-application", sf001, ()): Gone()})
+    assert inputs.resolved_stations(spark, sf001).count() > 0
