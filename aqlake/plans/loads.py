@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqlake import schemas
-from aqlake.operators import cleaning, profiling
+from aqlake.operators import profiling
 from aqlake.plans import inputs
 from aqlake.session import dataset_tag, ensure_utc, job_folder
 from aqlake.sources import catalog, files, tables
-from aqlake.sources.storage import merge_into
+from aqlake.sources.storage import merge_changes, merged_rows
 
 TABLE_ORDER = ["constituencies", "stations", "measures", "readings"]
 
@@ -160,18 +160,14 @@ def store_readings_by_month(spark: SparkSession, data_dir: str, folder: str | No
                           F.col("month").cast("int").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-ID_RANGE = 1 << 22
+def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
+    """Merge cleaned readings into a readings table keyed by reading_id."""
+    merge_changes(spark, table, batch, ["reading_id"])
 
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, id_range: int = ID_RANGE) -> None:
-    """Merge cleaned readings into a readings folder keyed by reading_id.
-
-    The folder is partitioned by reading_id range, so a batch of consecutive
-    export rows rewrites only the few ranges it touches (see
-    :func:`aqlake.sources.storage.merge_into`).
-    """
-    incoming = batch.withColumn("id_range", F.floor(F.col("reading_id") / id_range).cast("long"))
-    merge_into(spark, table, incoming, ["reading_id"], "id_range")
+def merged_readings(spark: SparkSession, table: str) -> DataFrame:
+    """The readings that all batches so far have left in the table."""
+    return merged_rows(spark, table, schemas.READINGS_SCHEMA, ["reading_id"])
 
 
 def merge_new_readings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -180,10 +176,8 @@ def merge_new_readings(spark: SparkSession, data_dir: str, table: str | None = N
     Re-applying the same export changes nothing.
     """
     table = table or job_folder(spark, data_dir, "readings_merged")
-    ensure_utc(spark)
-    batch = cleaning.clean_readings(tables.raw_readings(spark, data_dir))
-    merge_batch(spark, table, batch)
-    return spark.read.parquet(table).drop("id_range")
+    merge_batch(spark, table, inputs.clean_readings(spark, data_dir))
+    return merged_readings(spark, table)
 
 
 STORE_READINGS_BY_MONTH_SQL = """

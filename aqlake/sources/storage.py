@@ -1,10 +1,14 @@
-"""Versioned table folders on any Hadoop-compatible file system.
+"""Table folders that change by whole, committed versions, on any Hadoop-compatible file system.
 
-A versioned table is a folder of ``v=000001``, ``v=000002``, ... sub-folders,
-each a complete Parquet data set. A version counts as committed once Spark
-has written its ``_SUCCESS`` marker, which happens only after every task has
-committed. Readers take the highest committed version, so a write that fails
-part way leaves the table exactly as before.
+A folder holds ``v=000001``, ``v=000002``, ... sub-folders, each a complete Parquet
+data set. A version counts as committed once Spark has written its ``_SUCCESS`` marker,
+which happens only after every task has committed. Readers pass over versions without
+it, so a write that fails part way leaves the table exactly as before.
+
+Large tables keep only changes in a version: :func:`merge_changes` adds the rows that are
+new or differ, and :func:`merged_rows` reads the newest row of each key. Now and then the
+merged table is written out as ``whole=N``, and readers start from there. Nothing reads
+the versions up to N any more, so the storage's own retention rules may remove them.
 """
 
 from __future__ import annotations
@@ -13,8 +17,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from aqlake.operators.columns import latest_on
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^(v|whole)=(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,30 +46,52 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
 
 
-def _versions(spark: SparkSession, folder: str) -> list[tuple[int, bool]]:
-    fs, p, jvm = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
+def _versions(spark: SparkSession, folder: str) -> list[tuple[int, str, bool]]:
+    """Number, kind and whether it is committed, for each version in a folder."""
     out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
+    for name in folder_names(spark, folder):
         m = _VERSION.match(name)
-        if m and status.isDirectory():
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            out.append((int(m.group(1)), bool(done)))
+        if m:
+            out.append((int(m[2]), m[1], path_exists(spark, f"{folder}/{name}/_SUCCESS")))
     return sorted(out)
 
 
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """Path of the highest committed version, or None for a new table."""
-    committed = [v for v, done in _versions(spark, folder) if done]
-    return f"{folder.rstrip('/')}/v={committed[-1]:06d}" if committed else None
-
-
 def next_version_path(spark: SparkSession, folder: str) -> str:
     """Path for the next version, above every existing one (committed or not)."""
-    existing = [v for v, _ in _versions(spark, folder)]
-    return f"{folder.rstrip('/')}/v={(existing[-1] + 1 if existing else 1):06d}"
+    return f"{folder}/v={max((n for n, *_ in _versions(spark, folder)), default=0) + 1:06d}"
+
+
+def _current_versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Number and path of the last whole version and of the changes since."""
+    committed = [(n, kind) for n, kind, done in _versions(spark, table) if done]
+    start = max((n for n, kind in committed if kind == "whole"), default=0)
+    return [(n, f"{table}/{kind}={n:06d}") for n, kind in committed if n > start or (n == start and kind == "whole")]
+
+
+def merged_rows(spark: SparkSession, table: str, schema: T.StructType | str, keys: list[str]) -> DataFrame:
+    """The table's rows: of each key, the one merged last. A new table has none."""
+    paths = [path for _, path in _current_versions(spark, table)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*paths)
+    if len(paths) == 1:
+        return rows
+    version = F.regexp_extract("_metadata.file_path", r"=(\d+)/[^/]*$", 1).cast("long")
+    return latest_on(rows.withColumn("_version", version), "_version", keys).drop("_version")
+
+
+def merge_changes(spark: SparkSession, table: str, rows: DataFrame, keys: list[str], whole_after: int = 50) -> None:
+    """Merge rows into a table; each replaces the stored row with the same keys.
+
+    ``rows`` has each key once. They are written once, as they are partitioned, and count
+    from the moment that the write commits; merging the same rows again changes nothing.
+    After ``whole_after`` changes the merged table is written out, so that reads stay
+    short. One job at a time may merge into a table.
+    """
+    rows.write.parquet(next_version_path(spark, table))
+    current = _current_versions(spark, table)
+    if len(current) > whole_after:
+        merged_rows(spark, table, rows.schema, keys).write.parquet(f"{table}/whole={current[-1][0]:06d}")
 
 
 def signature(spark: SparkSession, paths: list[str]) -> tuple:
@@ -78,33 +107,3 @@ def signature(spark: SparkSession, paths: list[str]) -> tuple:
             st = files.next()
             out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
     return tuple(sorted(out, key=str))
-
-
-def merge_into(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str],
-               partition_col: str, max_broadcast_partitions: int = 100_000) -> None:
-    """Upsert rows into a Parquet folder partitioned by ``partition_col``.
-
-    Only the partitions the incoming rows touch are read and rewritten
-    (dynamic partition overwrite); an incoming row replaces a stored one with
-    the same keys. Keys must determine the partition value. The merged
-    partitions are checkpointed before the overwrite so the write never reads
-    the files it replaces; Spark writes into a staging folder and moves
-    partitions in only when the job commits, so a failed merge leaves the
-    table as before, and re-applying the same rows changes nothing.
-    """
-    from aqlake.session import checkpoint_root
-
-    if path_exists(spark, table):
-        # Used three times below: cut its lineage once instead of recomputing it.
-        checkpoint_root(spark)
-        incoming = incoming.checkpoint(eager=True)
-        stored = spark.read.schema(incoming.schema).parquet(table)  # a table may have no rows yet
-        touched = incoming.select(partition_col).distinct()
-        small = touched.limit(max_broadcast_partitions + 1).count() <= max_broadcast_partitions
-        current = stored.join(F.broadcast(touched) if small else touched, partition_col, "left_semi")
-        kept = current.join(incoming.select(*keys), keys, "left_anti")
-        merged = kept.select(*incoming.columns).unionByName(incoming).checkpoint(eager=True)
-    else:
-        merged = incoming
-    merged.repartition(partition_col).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table)

@@ -12,6 +12,7 @@ from aqlake import schemas
 from aqlake.operators import cleaning, spatial
 from aqlake.plans import inputs, loads
 from aqlake.sources import catalog, files, tables
+from aqlake.sources.storage import merge_changes, merged_rows
 from aqlake.streaming import feeds
 
 
@@ -79,13 +80,31 @@ def test_merge_overlapping_batches_equals_clean(spark, odd):
         raw.where(F.col("object_id2") > b2),                                   # applied again
     ]
     for batch in batches:
-        loads.merge_batch(spark, table, cleaning.clean_readings(batch), id_range=1 << 12)
-    merged = spark.read.parquet(table).drop("id_range")
+        loads.merge_batch(spark, table, cleaning.clean_readings(batch))
+    merged = loads.merged_readings(spark, table)
     clean = inputs.clean_readings(spark, odd)
     assert merged.count() == clean.count()
     assert merged.exceptAll(clean.select(*merged.columns)).count() == 0
 
 
+def test_merge_survives_failures_and_empty_batches(spark, scratch_dir):
+    table, schema = f"{scratch_dir}/t", "k bigint, v string"
+    rows = lambda *r: spark.createDataFrame(list(r), schema)
+    now = lambda: sorted(tuple(r) for r in merged_rows(spark, table, schema, ["k"]).collect())
+    assert now() == []
+    merge_changes(spark, table, rows(), ["k"])
+    assert now() == []
+    merge_changes(spark, table, rows((1, "a"), (2, "b")), ["k"])
+    broken = rows((1, "x"), (9, "y")).withColumn("v", F.when(F.col("k") == 9, F.raise_error(F.lit("lost"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="lost"):
+        merge_changes(spark, table, broken, ["k"])
+    assert now() == [(1, "a"), (2, "b")]
+    # From here on each merge also writes out the whole table.
+    for value in ("c", None, "d"):
+        merge_changes(spark, table, rows((2, value), (3, value)), ["k"], whole_after=1)
+        assert now() == [(1, "a"), (2, value), (3, value)]
+
+
 def _feed(spark, odd, parts):
     """Split the export into files by object_id2 order, as batches landing in a folder."""
     folder = tempfile.mkdtemp(prefix="aqlake-feed-")
