@@ -204,6 +204,13 @@ def station_points(stations: DataFrame) -> DataFrame:
 STATION_KEYS = ["site_id", "station_name", "latitude", "longitude"]
 
 
+def containing_areas(points: DataFrame, areas: DataFrame, key_cols: list[str]) -> DataFrame:
+    """``key_cols`` and ``constituency_id`` for each area that strictly contains a point."""
+    located = locate_points(points, boundary_edges(areas), key_cols)
+    inside = located.where((F.col("crossings") % 2 == 1) & ~F.col("on_edge"))
+    return inside.select(*key_cols, "constituency_id").distinct()
+
+
 def assign_stations(stations: DataFrame, areas: DataFrame) -> DataFrame:
     """Stations placed in the area whose boundary strictly contains them.
 
@@ -211,10 +218,7 @@ def assign_stations(stations: DataFrame, areas: DataFrame) -> DataFrame:
     coordinate give no row. Output: site_id, station_name, constituency_id,
     latitude, longitude.
     """
-    located = locate_points(station_points(stations), boundary_edges(areas), STATION_KEYS)
-    inside = located.where((F.col("crossings") % 2 == 1) & ~F.col("on_edge"))
-    return inside.select(*STATION_KEYS, "constituency_id").dropDuplicates(
-        ["site_id", "constituency_id"]).select(
+    return containing_areas(station_points(stations), areas, STATION_KEYS).select(
         "site_id", "station_name", "constituency_id", "latitude", "longitude")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aqlake.operators.joins import checked_broadcast
 from aqlake.plans import inputs
+from aqlake.plans.site_series import data_completeness
 from aqlake.schemas import MEASURES
 from aqlake.session import job_folder
 from aqlake.sources import files, tables
@@ -49,6 +50,24 @@ def constituency_means(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.sum("s_pm2_5"), F.sum("n_pm2_5")).alias("mean_pm2_5"))
 
 
+def station_exposure_by_area(spark: SparkSession, data_dir: str, min_coverage: float = 0.75) -> DataFrame:
+    """Area means with the reporting behind them; ``thin`` marks those with too little.
+
+    Coverage is the share of clock hours with a reading, from each site's first to its
+    last reporting month, silent months in between included.
+    """
+    month = F.make_date("year", "month", F.lit(1))
+    per_site = data_completeness(spark, data_dir).groupBy("site_id").agg(
+        F.sum("hours_reported").alias("reported"),
+        (F.date_diff(F.add_months(F.max(month), 1), F.min(month)) * 24).cast("long").alias("expected"))
+    placed = inputs.resolved_stations(spark, data_dir).select("site_id", "constituency_id")
+    hours = per_site.join(placed, "site_id").groupBy("constituency_id").agg(
+        F.sum("reported").alias("hours_reported"), F.sum("expected").alias("hours_expected"))
+    coverage = F.col("hours_reported") / F.col("hours_expected")
+    return constituency_means(spark, data_dir).join(hours, "constituency_id") \
+        .withColumn("coverage", coverage).withColumn("thin", F.col("coverage") < min_coverage)
+
+
 def constituency_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the resolved stations' latest NO2 values per area."""
     latest = inputs.kept_readings(spark, data_dir).groupBy("site_id").agg(
@@ -150,6 +169,21 @@ JOIN constituency_list c ON c.constituency_id = s.constituency_id
 GROUP BY 1, 2
 """
 
+STATION_EXPOSURE_BY_AREA_SQL = """
+SELECT m.*, h.hours_reported, h.hours_expected, h.hours_reported / h.hours_expected AS coverage,
+       h.hours_reported / h.hours_expected < 0.75 AS thin
+FROM (SELECT s.constituency_id, c.constituency_name, count(DISTINCT r.site_id) AS stations, count(*) AS readings,
+             avg(r.no2) AS mean_no2, avg(r.pm2_5) AS mean_pm2_5
+      FROM clean_readings r JOIN resolved_stations s ON r.site_id = s.site_id
+      JOIN constituency_list c ON c.constituency_id = s.constituency_id GROUP BY 1, 2) m
+JOIN (SELECT s.constituency_id, CAST(sum(n) AS BIGINT) AS hours_reported, CAST(sum(span) AS BIGINT) AS hours_expected
+      FROM (SELECT site_id, count(DISTINCT date_trunc('hour', date_time)) AS n,
+                   date_diff('hour', date_trunc('month', min(date_time)),
+                             date_trunc('month', max(date_time)) + INTERVAL 1 MONTH) AS span
+            FROM clean_readings GROUP BY 1) t JOIN resolved_stations s ON t.site_id = s.site_id GROUP BY 1) h
+  ON h.constituency_id = m.constituency_id
+"""
+
 CONSTITUENCY_LATEST_SQL = """
 WITH l AS (
     SELECT site_id, no2 FROM (

@@ -50,9 +50,8 @@ def _reported_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         "site_id", hour_start("date_time").alias("h")).distinct()
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str, min_hours: int = 24) -> DataFrame:
-    """Stretches of at least ``min_hours`` clock hours in which a site sent nothing."""
-    hours = _reported_hours(spark, data_dir)
+def gaps_between(hours: DataFrame, min_hours: int) -> DataFrame:
+    """Gaps of at least ``min_hours`` between each site's reported hours (``site_id, h``)."""
     w = Window.partitionBy("site_id").orderBy("h")
     paired = hours.select("site_id", F.lag("h").over(w).alias("h1"), F.col("h").alias("h2"))
     missing = ((F.unix_seconds("h2") - F.unix_seconds("h1")) / HOUR - 1).cast("long")
@@ -62,6 +61,21 @@ def reporting_gaps(spark: SparkSession, data_dir: str, min_hours: int = 24) -> D
     ).where(F.col("missing_hours") >= min_hours)
 
 
+def open_gaps(hours: DataFrame, min_hours: int) -> DataFrame:
+    """Sites silent for at least ``min_hours`` before the latest hour that any site reported."""
+    now = hours.agg(F.max("h")).scalar()
+    last = hours.groupBy("site_id").agg(F.max("h").alias("h"))
+    missing = ((F.unix_seconds(now) - F.unix_seconds("h")) / HOUR - 1).cast("long")
+    return last.select("site_id", (F.col("h") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
+                       F.lit(None).cast("timestamp").alias("gap_end"), missing.alias("missing_hours")) \
+        .where(F.col("missing_hours") >= min_hours)
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str, min_hours: int = 24) -> DataFrame:
+    """Stretches of at least ``min_hours`` clock hours in which a site sent nothing."""
+    return gaps_between(_reported_hours(spark, data_dir), min_hours)
+
+
 def _hourly_no2(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_means(inputs.clean_readings(spark, data_dir), ("no2",)) \
         .where(F.col("mean_no2").isNotNull()).select("site_id", "hour_start", "mean_no2")

@@ -76,6 +76,25 @@ def monthly_site_means(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), *[_avg(m) for m in MEASURES])
 
 
+def no2_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median yearly change of NO2 per site, over all pairs of years of each calendar month.
+
+    Comparing a month only with itself in other years leaves the seasons out. A site has
+    one value per month, so the pairs are bounded by the years of the study period.
+    """
+    monthly = monthly_site_means(spark, data_dir).where(F.col("mean_no2").isNotNull())
+    slopes = F.flatten(F.transform("points", lambda b: F.transform(
+        F.filter("points", lambda a: a["year"] < b["year"]),
+        lambda a: (b["mean_no2"] - a["mean_no2"]) / (b["year"] - a["year"]))))
+    per_month = monthly.groupBy("site_id", "month").agg(F.collect_list(F.struct("year", "mean_no2")).alias("points")) \
+        .select("site_id", F.size("points").alias("months"), slopes.alias("slopes"))
+    per_site = per_month.groupBy("site_id").agg(
+        F.sum("months").alias("months"), F.array_sort(F.flatten(F.collect_list("slopes"))).alias("slopes")) \
+        .withColumn("pairs", F.size("slopes").cast("long")).where("pairs > 0")
+    middle = (F.get("slopes", F.expr("int((pairs - 1) div 2)")) + F.get("slopes", F.expr("int(pairs div 2)"))) / 2
+    return per_site.select("site_id", "months", "pairs", middle.alias("slope_per_year"))
+
+
 def resample_site_means(spark: SparkSession, data_dir: str, width_seconds: int = 6 * 3600) -> DataFrame:
     """Fixed-width buckets per site, aligned to 1970-01-01 UTC; width is a parameter."""
     clean = inputs.clean_readings(spark, data_dir)
@@ -189,6 +208,14 @@ SELECT site_id, CAST(year(date_time) AS INTEGER) AS year, CAST(month(date_time)
 FROM clean_readings GROUP BY 1, 2, 3
 """
 
+NO2_TRENDS_SQL = """
+WITH m AS (SELECT site_id, year(date_time) AS y, month(date_time) AS m, avg(no2) AS v
+           FROM clean_readings WHERE no2 IS NOT NULL GROUP BY 1, 2, 3)
+SELECT a.site_id, (SELECT count(*) FROM m WHERE m.site_id = a.site_id) AS months, count(*) AS pairs,
+       median((b.v - a.v) / (b.y - a.y)) AS slope_per_year
+FROM m a JOIN m b ON a.site_id = b.site_id AND a.m = b.m AND a.y < b.y GROUP BY 1
+"""
+
 RESAMPLE_SITE_MEANS_SQL = """
 SELECT site_id, to_timestamp(epoch(date_time) - (CAST(epoch(date_time) AS BIGINT) % 21600))::TIMESTAMP
          AS bucket_start,

@@ -111,6 +111,48 @@ def station_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("site_id", "old_constituency_id", "new_constituency_id")
 
 
+def site_positions(stations: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Where each site stood and when: ``site_id, valid_from, valid_to, latitude, longitude``.
+
+    The listed position holds until the site's first version, or always if it has none.
+    Open ends are null.
+    """
+    first = intervals.groupBy("site_id").agg(F.min("valid_from").alias("valid_to"))
+    listed = stations.dropDuplicates(["site_id"]).join(first, "site_id", "left").select(
+        "site_id", F.lit(None).cast("timestamp").alias("valid_from"), "valid_to", "latitude", "longitude")
+    return listed.unionByName(intervals.select(listed.columns))
+
+
+def historical_area_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly NO2 and PM2.5 means per area, each reading counted where its station stood at the time.
+
+    Positions are placed in areas once, not once per reading. Readings are summed per
+    area, year and site before the sites meet.
+    """
+    positions = site_positions(tables.station_list(spark, data_dir), station_history(spark, data_dir))
+    points = positions.where("latitude is not null and longitude is not null").withColumns(
+        {"x": F.col("longitude").cast("double"), "y": F.col("latitude").cast("double")})
+    areas = inputs.areas(spark, data_dir)
+    stays = checked_broadcast(spatial.containing_areas(points, areas, ["site_id", "valid_from", "valid_to"]))
+    readings = inputs.clean_readings(spark, data_dir).select("site_id", "date_time", "no2", "pm2_5")
+    at = readings["date_time"]
+    during = (readings["site_id"] == stays["site_id"]) \
+        & (stays["valid_from"].isNull() | (at >= stays["valid_from"])) \
+        & (stays["valid_to"].isNull() | (at < stays["valid_to"]))
+    per_site = readings.join(stays, during).groupBy("constituency_id", F.year(at).alias("year"), readings["site_id"]).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("no2").cast("double")).alias("s_no2"), F.count("no2").alias("n_no2"),
+        F.sum(F.col("pm2_5").cast("double")).alias("s_pm2_5"), F.count("pm2_5").alias("n_pm2_5"))
+    means = per_site.groupBy("constituency_id", "year").agg(
+        F.count(F.lit(1)).alias("stations"), F.sum("n").alias("readings"),
+        F.try_divide(F.sum("s_no2"), F.sum("n_no2")).alias("mean_no2"),
+        F.try_divide(F.sum("s_pm2_5"), F.sum("n_pm2_5")).alias("mean_pm2_5"))
+    names = areas.select("constituency_id", "constituency_name").distinct()
+    return means.join(names, "constituency_id").select(
+        "constituency_id", "constituency_name", "year", "stations", "readings", "mean_no2", "mean_pm2_5")
+
+
+
 _HISTORY_SQL = """
 h0 AS (
     SELECT site_id, valid_from, max_by(change_id, change_id) AS change_id,
@@ -173,3 +215,31 @@ FROM up LEFT JOIN resolved_stations o ON o.site_id = up.site_id
 LEFT JOIN new_area n ON n.site_id = up.site_id
 WHERE o.constituency_id IS DISTINCT FROM n.constituency_id
 """
+
+HISTORICAL_AREA_MEANS_SQL = f"""
+WITH {_HISTORY_SQL},
+p AS (
+    SELECT site_id, valid_from, valid_to, latitude, longitude FROM h
+    UNION ALL
+    SELECT l.site_id, NULL, (SELECT min(valid_from) FROM h WHERE h.site_id = l.site_id), l.latitude, l.longitude
+    FROM (SELECT DISTINCT site_id, latitude, longitude FROM station_list) l),
+p_hits AS (
+    SELECT p.site_id, p.valid_from, p.valid_to, e.constituency_id, e.part_key,
+           sum(CASE WHEN (e.y1 > p.latitude) <> (e.y2 > p.latitude)
+                     AND p.longitude < e.x1 + (p.latitude - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)
+                    THEN 1 ELSE 0 END) AS crossings,
+           bool_or((e.x2 - e.x1) * (p.latitude - e.y1) - (e.y2 - e.y1) * (p.longitude - e.x1) = 0
+                   AND p.longitude BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                   AND p.latitude BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge
+    FROM p CROSS JOIN bf_edges e
+    WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL
+    GROUP BY ALL),
+stays AS (SELECT DISTINCT site_id, valid_from, valid_to, constituency_id FROM p_hits
+          WHERE crossings % 2 = 1 AND NOT on_edge)
+SELECT s.constituency_id, c.constituency_name, CAST(year(r.date_time) AS INTEGER) AS year,
+       count(DISTINCT r.site_id) AS stations, count(*) AS readings, avg(r.no2) AS mean_no2, avg(r.pm2_5) AS mean_pm2_5
+FROM clean_readings r JOIN stays s ON r.site_id = s.site_id
+ AND (s.valid_from IS NULL OR r.date_time >= s.valid_from) AND (s.valid_to IS NULL OR r.date_time < s.valid_to)
+JOIN constituency_list c ON c.constituency_id = s.constituency_id
+GROUP BY 1, 2, 3
+"""

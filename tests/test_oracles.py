@@ -57,6 +57,9 @@ CASES = [
     ("area_queries", "wide_readings", "WIDE_READINGS_SQL"),
     ("area_queries", "monthly_station_ranking", "MONTHLY_STATION_RANKING_SQL"),
     ("area_queries", "area_daily_exceedances", "AREA_DAILY_EXCEEDANCES_SQL"),
+    ("area_queries", "station_exposure_by_area", "STATION_EXPOSURE_BY_AREA_SQL"),
+    ("station_history", "historical_area_means", "HISTORICAL_AREA_MEANS_SQL"),
+    ("site_series", "no2_trends", "NO2_TRENDS_SQL"),
     ("station_history", "station_history", "STATION_HISTORY_SQL"),
     ("station_history", "asof_station_readings", "ASOF_STATION_READINGS_SQL"),
     ("station_history", "upsert_stations", "UPSERT_STATIONS_SQL"),
@@ -87,6 +90,7 @@ STREAM_CASES = [
     ("stream_hourly_means", "STREAM_HOURLY_MEANS_SQL"),
     ("stream_latest_per_station", "STREAM_LATEST_PER_STATION_SQL"),
     ("stream_wide_readings", "STREAM_WIDE_READINGS_SQL"),
+    ("stream_reporting_gaps", "STREAM_REPORTING_GAPS_SQL"),
 ]
 
 
