@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqlake import schemas
-from aqlake.operators import profiling
 from aqlake.plans import inputs
+from aqlake.plans.quality import constraint_violations
 from aqlake.session import dataset_tag, ensure_utc, job_folder
 from aqlake.sources import catalog, files, tables
 from aqlake.sources.storage import merge_changes, merged_rows
@@ -40,28 +40,6 @@ def relational_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
     return {"constituencies": areas, "stations": stations, "measures": measures, "readings": readings}
 
 
-def validate(frames: dict[str, DataFrame]) -> DataFrame:
-    """Violation counts of the frames about to be loaded (see constraint_violations)."""
-    checks = [
-        profiling.constraint_counts("constituencies", frames["constituencies"], "constituency_id",
-                                    ["constituency_id", "constituency_name"],
-                                    {"constituency_name": schemas.NAME_LIMIT}),
-        profiling.constraint_counts("stations", frames["stations"], "site_id",
-                                    ["site_id", "constituency_id"],
-                                    {"station_name": schemas.NAME_LIMIT}),
-        profiling.constraint_counts("measures", frames["measures"], "measure", ["measure"],
-                                    {"measure": schemas.NAME_LIMIT,
-                                     "description": schemas.DESCRIPTION_LIMIT,
-                                     "unit": schemas.NAME_LIMIT}),
-        profiling.constraint_counts("readings", frames["readings"], "reading_id",
-                                    ["reading_id", "site_id"], {}),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
-
-
 RELATIONAL_SCHEMAS = {
     "constituencies": schemas.CONSTITUENCIES_SCHEMA, "stations": schemas.STATIONS_SCHEMA,
     "measures": schemas.MEASURES_SCHEMA, "readings": schemas.READINGS_SCHEMA,
@@ -85,38 +63,41 @@ def _counts(spark: SparkSession, db: str) -> DataFrame:
 
 
 def load_relational(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Create the schema and four typed tables if absent, check the new rows,
+    """Create the schema and four typed tables if absent, check the input rows,
     and replace each table's contents, keeping its definition.
 
-    Each table's new contents are written to its spare slot, checked there
-    (keys, not-null, lengths; the report goes to ``<root>/load_report``), and
-    only when no key or not-null rule is broken are the four tables switched
-    to the new slots. A failed or rejected load leaves the tables as they
-    were; over-long names are reported and loaded as given. Returns
-    (table_name, rows) per table.
+    The counts of :func:`aqlake.plans.quality.constraint_violations` go to
+    ``<root>/load_report`` before any table is written. Missing keys and areas that share
+    an id stop the load; repeated copies collapse, and over-long names are loaded as given.
+    All tables are written to the slot not in use and then switched over, so a load that
+    fails leaves them as they were. Returns (table_name, rows) per table.
     """
     root = root or job_folder(spark, data_dir, "relational")
     db = _database("aq_relational", data_dir)
     catalog.create_schema(spark, db, root, RELATIONAL_SCHEMAS)
+    files.parquet_sink(constraint_violations(spark, data_dir), f"{root}/load_report")
+    clashing_areas = (F.col("rule") == "duplicate_key") & (F.col("table_name") == "constituencies")
+    blocking = spark.read.parquet(f"{root}/load_report") \
+        .where((clashing_areas | (F.col("rule") == "not_null")) & (F.col("violations") > 0))
+    if not blocking.isEmpty():
+        raise ValueError(f"load stopped: key or not-null violations, see {root}/load_report")
     frames = relational_frames(spark, data_dir)
-    staged = {}
+    slot = catalog.spare_slot(spark, root, TABLE_ORDER[-1])
     for name in TABLE_ORDER:
         schema = RELATIONAL_SCHEMAS[name]
-        path = catalog.spare_slot(spark, f"{db}.{name}", f"{root}/{name}")
-        frames[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-            .write.mode("overwrite").parquet(path)
-        staged[name] = path
-    checked = {n: spark.read.parquet(p) for n, p in staged.items()}
-    files.parquet_sink(validate(checked), f"{root}/load_report")
-    report = spark.read.parquet(f"{root}/load_report")
-    blocking = report.where(F.col("rule").isin("duplicate_key", "not_null") & (F.col("violations") > 0))
-    if blocking.limit(1).count():
-        raise ValueError(f"load stopped: key or not-null violations, see {root}/load_report")
+        files.parquet_sink(frames[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), f"{slot}/{name}")
     for name in TABLE_ORDER:
-        catalog.swap_location(spark, f"{db}.{name}", staged[name])
+        catalog.swap_location(spark, f"{db}.{name}", f"{slot}/{name}")
     return _counts(spark, db).select("table_name", "rows")
 
 
+def loaded_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> dict[str, DataFrame]:
+    """The four tables as the last relational load left them, in this session or an earlier one."""
+    db = _database("aq_relational", data_dir)
+    catalog.create_schema(spark, db, root or job_folder(spark, data_dir, "relational"), RELATIONAL_SCHEMAS)
+    return {name: catalog.table_scan(spark, f"{db}.{name}") for name in TABLE_ORDER}
+
+
 def load_timeseries(spark: SparkSession, data_dir: str, root: str | None = None,
                     partitions: int | None = None) -> DataFrame:
     """Drop and recreate the four tables, readings stored in time order.

@@ -51,10 +51,10 @@ def peak_reading(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFr
     return hits.join(stations, "site_id").select("date_time", "station_name", "nox")
 
 
-def _name_means(spark: SparkSession, data_dir: str, readings: DataFrame) -> DataFrame:
+def name_means(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Mean PM2.5 and volatile PM2.5 per station name."""
     sums = _site_sums(readings, ["pm2_5", "vpm2_5"])
-    stations = inputs.resolved_stations(spark, data_dir).select("site_id", "station_name")
-    return sums.join(stations, "site_id").groupBy("station_name").agg(
+    return sums.join(stations.select("site_id", "station_name"), "site_id").groupBy("station_name").agg(
         _mean("s_pm2_5", "n_pm2_5").alias("mean_pm2_5"),
         _mean("s_vpm2_5", "n_vpm2_5").alias("mean_vpm2_5"),
     )
@@ -64,12 +64,12 @@ def rush_hour_means(spark: SparkSession, data_dir: str, year: int = 2022, hour:
     """Mean PM2.5 and volatile PM2.5 per station name in one hour of day of one year."""
     kept = inputs.kept_readings(spark, data_dir, year)
     picked = collapse_copies(kept.where(in_year("date_time", year) & (hour_of("date_time") == hour)))
-    return _name_means(spark, data_dir, picked)
+    return name_means(picked, inputs.resolved_stations(spark, data_dir))
 
 
 def station_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PM2.5 and volatile PM2.5 per station name over all clean readings."""
-    return _name_means(spark, data_dir, inputs.clean_readings(spark, data_dir))
+    return name_means(inputs.clean_readings(spark, data_dir), inputs.resolved_stations(spark, data_dir))
 
 
 def monthly_means(spark: SparkSession, data_dir: str, name: str = "Cinder Parade") -> DataFrame:
@@ -80,10 +80,13 @@ def monthly_means(spark: SparkSession, data_dir: str, name: str = "Cinder Parade
     sites = inputs.resolved_stations(spark, data_dir).where(F.col("station_name") == name) \
         .select("site_id").distinct()
     kept = inputs.kept_readings(spark, data_dir).join(checked_broadcast(sites), "site_id", "left_semi")
-    picked = collapse_copies(kept)
-    out = picked.groupBy(F.month("date_time").alias("month"), F.year("date_time").alias("year")).agg(
+    return month_means(collapse_copies(kept)).orderBy(F.desc("month"), F.desc("year"))
+
+
+def month_means(readings: DataFrame) -> DataFrame:
+    """Mean NOx, NO2 and NO per calendar month."""
+    return readings.groupBy(F.month("date_time").alias("month"), F.year("date_time").alias("year")).agg(
         F.avg("nox").alias("avg_nox"), F.avg("no2").alias("avg_no2"), F.avg("no").alias("avg_no"))
-    return out.orderBy(F.desc("month"), F.desc("year"))
 
 
 def latest_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +96,13 @@ def latest_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     over a struct is an ordinary partial aggregate, so a very busy site is
     reduced on the map side instead of being sorted in one task.
     """
-    latest = inputs.kept_readings(spark, data_dir).groupBy("site_id").agg(
-        F.max(F.struct("date_time", "reading_id", "no2")).alias("last"))
-    stations = inputs.resolved_stations(spark, data_dir).select("site_id", "station_name")
-    return latest.join(stations, "site_id").select("site_id", "station_name", F.col("last.no2").alias("no2"))
+    return latest_values(inputs.kept_readings(spark, data_dir), inputs.resolved_stations(spark, data_dir))
+
+
+def latest_values(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """NO2 of each station's last reading; copies of a reading do no harm."""
+    latest = readings.groupBy("site_id").agg(F.max(F.struct("date_time", "reading_id", "no2")).alias("last"))
+    return latest.join(stations.select("site_id", "station_name"), "site_id").select("site_id", "station_name", F.col("last.no2").alias("no2"))
 
 
 def latest_reading_per_site(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,14 @@ over the same folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqlake.sources import files
+from aqlake.sources.storage import signature
 
 
 def _quote(name: str) -> str:
@@ -22,32 +25,36 @@ def ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def current_slot(spark: SparkSession, root: str, last_table: str) -> str | None:
+    """The slot (``a`` or ``b`` under root) of the last finished load; None before the first.
+
+    A load has finished when the table that it writes last is complete.
+    """
+    marks = {slot: signature(spark, [f"{root}/{slot}/{last_table}/_SUCCESS"])[0][2] for slot in "ab"}
+    done = [slot for slot in "ab" if marks[slot] is not None]
+    return f"{root}/{max(done, key=marks.get)}" if done else None
+
+
+def spare_slot(spark: SparkSession, root: str, last_table: str) -> str:
+    """The slot that the next load may write to."""
+    return f"{root}/b" if current_slot(spark, root, last_table) == f"{root}/a" else f"{root}/a"
+
+
 def create_schema(spark: SparkSession, database: str, root: str, tables: dict[str, T.StructType],
                   replace: bool = False) -> None:
-    """Create the database and empty typed tables under ``root`` (if absent).
+    """Create the database and its typed tables under ``root`` (if absent).
 
-    Each table starts at ``<root>/<name>/a``; swapping loads alternate
-    between the slots ``a`` and ``b``. With ``replace`` the database and its
-    tables are dropped first (their folders are not deleted; the next load
-    replaces their contents).
+    Tables show the last finished load found under ``root`` and are empty if there is
+    none. With ``replace`` the database and its tables are dropped first and start empty.
     """
     if replace:
         spark.sql(f"DROP DATABASE IF EXISTS {_quote(database)} CASCADE")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    loaded = None if replace else current_slot(spark, root, list(tables)[-1])
+    folder = loaded or f"{root}/new-{uuid.uuid4().hex}"
     for name, schema in tables.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(database + '.' + name)} ({ddl(schema)}) "
-                  f"USING parquet LOCATION '{root}/{name}/a'")
-
-
-def table_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else ""
-
-
-def spare_slot(spark: SparkSession, table: str, folder: str) -> str:
-    """The slot (``a`` or ``b`` under folder) the table does not currently read."""
-    current = table_location(spark, table).rstrip("/")
-    return f"{folder}/b" if current.endswith("/a") else f"{folder}/a"
+                  f"USING parquet LOCATION '{folder}/{name}'")
 
 
 def swap_location(spark: SparkSession, table: str, path: str) -> None:

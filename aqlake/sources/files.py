@@ -2,8 +2,8 @@
 
 CSV columns are bound by name, never by position: the reader loads text
 columns and :func:`cast_by_name` applies a target schema, so two exports that
-order their columns differently load the same way. Empty fields and the text
-``NaN`` become null.
+order their columns differently load the same way. Empty fields become null, and
+so do blanks and the text ``NaN`` where a number or time is due.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ def cast_by_name(df: DataFrame, schema: T.StructType, case_insensitive: bool = T
             continue
         value = F.col(src)
         if isinstance(df.schema[src].dataType, T.StringType):
-            value = _nullify_text(src)
+            text_wanted = isinstance(field.dataType, T.StringType)
+            value = F.nullif(F.col(src), F.lit("")) if text_wanted else _nullify_text(src)
         if isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType)):
             text = value.cast("string")
             value = F.coalesce(text.try_cast("bigint"), text.try_cast("double").cast("bigint")).cast(field.dataType)
@@ -50,34 +51,36 @@ def cast_by_name(df: DataFrame, schema: T.StructType, case_insensitive: bool = T
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             infer: bool = False, by_name: bool = True) -> DataFrame:
+             infer: bool = False, by_name: bool = True, multi_line: bool = False) -> DataFrame:
     """Read a headered UTF-8 CSV file or folder.
 
     With a schema, columns are read as text and cast by name. Without one, all
     columns stay text unless ``infer`` asks Spark to infer types. For files
     this library wrote itself (column order known), ``by_name=False`` lets the
-    CSV reader type the columns directly, which is faster.
+    CSV reader type the columns directly, which is faster. Values with line breaks need
+    ``multi_line``, which reads each file in one task.
     """
     reader = spark.read.option("header", True).option("encoding", "UTF-8") \
-        .option("multiLine", True).option("escape", '"')
+        .option("multiLine", multi_line).option("escape", '"')
     if schema is None:
         return reader.option("inferSchema", infer).csv(path)
     if not by_name:
-        return reader.option("multiLine", False).schema(schema).csv(path)
+        return reader.schema(schema).csv(path)
     return cast_by_name(reader.csv(path), schema)
 
 
-def csv_scan_headerless(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def csv_scan_headerless(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read a CSV with no header, naming columns by position from the schema."""
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = spark.read.schema(text_schema).option("header", False).option("escape", '"') \
-        .option("multiLine", True).csv(path)
+        .option("multiLine", multi_line).csv(path)
     return cast_by_name(raw, schema)
 
 
-def csv_sink(df: DataFrame, path: str) -> str:
-    """Replace a CSV folder with the frame's rows, with a header and no index."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+def csv_sink(df: DataFrame, path: str, header: bool = True) -> str:
+    """Replace a CSV folder with the frame's rows and no index; blanks in texts are kept."""
+    df.write.mode("overwrite").option("header", header).option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
 

@@ -3,9 +3,11 @@
 import datetime as dt
 import tempfile
 
+import pandas as pd
 import pytest
 
-from aqlake.plans import area_queries, inputs, quality, station_history, station_queries
+from aqlake.plans import area_queries, inputs, loads, quality, station_history, station_queries
+from aqlake.plans.file_reports import reports_from_files
 from tests.handmade import write_folder
 
 
@@ -121,3 +123,32 @@ def test_boundary_checks(spark, folder):
     assert got["east_side.geojson"].vertices == 12
     assert got["lonely_place.geojson"].matched_id is None
     assert got["lonely_place.geojson"].closed is False
+
+
+def test_reports_from_files(spark, folder, scratch_dir):
+    # The hand-made tables as a user's own files; one more station name has blanks and a comma.
+    for table, header, columns in [("raw_readings", True, None), ("measure_list", True, None),
+                                   ("station_list", False, ["site_id", "station_name", "latitude", "longitude"]),
+                                   ("constituency_list", False, ["constituency_id", "constituency_name"])]:
+        pd.read_parquet(f"{folder}/{table}.parquet").to_csv(f"{scratch_dir}/{table}.csv", index=False, header=header, columns=columns)
+    with open(f"{scratch_dir}/station_list.csv", "a", encoding="utf-8") as out:
+        out.write('9007199254740993," Far, ""too"" ",1.5,1.5\n')
+    for r in pd.read_parquet(f"{folder}/boundary_files.parquet").itertuples():
+        with open(f"{scratch_dir}/{r.file_name}", "w", encoding="utf-8") as out:
+            out.write(r.content)
+    data = f"{scratch_dir}/data"
+    reports = reports_from_files(
+        spark, data, readings=f"{scratch_dir}/raw_readings.csv", measures=f"{scratch_dir}/measure_list.csv",
+        stations=f"{scratch_dir}/station_list.csv", areas=f"{scratch_dir}/constituency_list.csv", boundaries=scratch_dir)
+    rows = [tuple(r) for r in reports.collect()]
+    assert sorted(r[1:4] + r[5:] for r in rows if r[0] == "peak") == [
+        ("St Anne's", ts("2022-03-02 08:00:00"), "nox", 500.0), ("Temple Way", ts("2021-12-05 08:00:00"), "nox", 500.0),
+        ("Temple Way", ts("2022-03-01 08:00:00"), "nox", 500.0)]
+    assert sorted((r[1], r[4], r[5]) for r in rows if r[0] == "latest" and r[1] == "Twin") == [
+        ("Twin", "µg/m³", 30.0), ("Twin", "µg/m³", 44.0)]
+    stored = loads.loaded_tables(spark, data)
+    assert stored["stations"].where("site_id = 9007199254740993").first().station_name == ' Far, "too" '
+    # The catalog of a later session is empty; the stored tables are found again.
+    spark.sql(f"DROP DATABASE {loads._database('aq_relational', data)} CASCADE")
+    again = loads.loaded_tables(spark, data)
+    assert again["readings"].count() == 10 and again["stations"].count() == stored["stations"].count() == 5
