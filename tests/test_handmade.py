@@ -152,3 +152,19 @@ def test_reports_from_files(spark, folder, scratch_dir):
     spark.sql(f"DROP DATABASE {loads._database('aq_relational', data)} CASCADE")
     again = loads.loaded_tables(spark, data)
     assert again["readings"].count() == 10 and again["stations"].count() == stored["stations"].count() == 5
+
+
+def test_readings_count_where_the_station_stood(spark, folder):
+    # Site 1 moves from west to east in 2022; site 3's later version puts it in the west from the start.
+    rows = sorted(tuple(r) for r in station_history.historical_area_means(spark, folder).collect())
+    assert rows == [
+        (1, "west side", 2015, 1, 1, 4.0, 2.0), (1, "west side", 2021, 1, 1, 8.0, 4.0),
+        (1, "west side", 2022, 2, 2, 25.0, 8.0), (2, "east side", 2022, 2, 4, 32.0, pytest.approx(46 / 3)),
+        (2, "east side", 2023, 1, 1, None, 4.0)]
+
+
+def test_exposure_counts_silent_months(spark, folder):
+    # West: January 2015 to October 2023 for site 1, March 2022 for site 2. East: June 2022 for two sites.
+    found = area_queries.station_exposure_by_area(spark, folder).select(
+        "constituency_id", "hours_reported", "hours_expected", "thin")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 6, 3226 * 24 + 744, True), (2, 2, 1440, True)]
