@@ -16,8 +16,11 @@ from __future__ import annotations
 
 import heapq
 import math
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+WORDS = re.compile(" ( *[^ ]+| *$)")
+LONG_WORD = 64  # texts with longer words, such as those in scripts without spaces, are encoded whole
+KNOWN_WORDS = 2**18  # a worker that remembers more, some 60 MB, starts anew
 SKEW = 10.0  # added to merge ranks, so that the first pieces don't outweigh all others
 
 
+def alias_table(chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For drawing by given chances in constant time: how often each entry is kept, and which takes its place."""
+    share = (chances * len(chances)).tolist()
+    keep, other = np.ones(len(share)), np.arange(len(share))
+    poor = [i for i, x in enumerate(share) if x < 1]
+    rich = [i for i, x in enumerate(share) if x >= 1]
+    while poor and rich:
+        low, high = poor.pop(), rich[-1]
+        keep[low], other[low] = share[low], high
+        share[high] -= 1 - share[low]
+        if share[high] < 1:
+            poor.append(rich.pop())
+    return keep, other
+
+
+def stretches(flat: np.ndarray, start: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """The named stretches of a flat array, one after another."""
+    begin = start[which]
+    sizes = start[which + 1] - begin
+    ends = np.cumsum(sizes)
+    return flat[np.repeat(begin - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class Segmenter:
     """Encodes, samples and decodes with one SentencePiece model file."""
 
@@ -41,13 +70,17 @@ class Segmenter:
         # A merge vocabulary holds ranks, not probabilities; frequencies fall about as one over the rank.
         self.weight = {i: -math.log(SKEW + min(-self.model.get_score(i), size)) for i in plain}
         self.longest = max(map(len, self.ids), default=0)
-        self.raw = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else p.replace(SPACE, " ").encode()
-                    for i, p in enumerate(self.pieces)]
-        # Spellings of the cells met so far, one after another.
+        raw = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else p.replace(SPACE, " ").encode()
+               for i, p in enumerate(self.pieces)]
+        self.raw, self.raw_start = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
+        self.by_word = SPACE in self.ids and not any(SPACE in p.lstrip(SPACE) for p in self.ids)
+        self.words: dict[str, bytes] = {}
+        # Spellings of the cells met so far, one after another, with an alias table for each cell:
+        # a spelling drawn evenly is kept with its chance in ``keep``, else ``other`` takes its place.
         self.first = np.full(size, -1, np.int64)
         self.count = np.zeros(size, np.int64)
-        self.known = 0
-        self.steps, self.log_prob = np.empty(0), np.empty(0)
+        self.log_prob, self.rest, self.keep = np.empty(0), np.empty(0), np.empty(0)
+        self.other = np.empty(0, np.int64)
         self.start, self.spelled = np.zeros(1, np.int64), np.empty(0, np.int32)
 
     def _spellings(self, piece: int) -> list[tuple[float, tuple[int, ...]]]:
@@ -61,37 +94,41 @@ class Segmenter:
         return ways[-1]
 
     def _learn(self, cells: np.ndarray) -> None:
-        new = np.unique(cells[self.first[cells] < 0])
-        if not len(new):
+        unmet = self.first[cells] < 0
+        if not unmet.any():
             return
-        steps, logs, paths = [self.steps], [self.log_prob], []
-        for piece in new.tolist():
+        known, logs, keep, other, paths = len(self.log_prob), [self.log_prob], [self.keep], [self.other], []
+        for piece in np.unique(cells[unmet]).tolist():
             ways = self._spellings(piece)
             weights = np.array([w for w, _ in ways])
             log_prob = weights - np.logaddexp.reduce(weights)
-            self.first[piece], self.count[piece] = sum(map(len, logs)), len(ways)
-            ends = np.cumsum(np.exp(log_prob))
-            ends[-1] = 1.0
-            steps.append(self.known + ends)  # cells in order of learning keep the whole list sorted
-            self.known += 1
+            self.first[piece], self.count[piece] = known, len(ways)
+            kept, instead = alias_table(np.exp(log_prob))
             logs.append(log_prob)
+            keep.append(kept)
+            other.append(known + instead)
             paths += [p for _, p in ways]
-        self.steps, self.log_prob = np.concatenate(steps), np.concatenate(logs)
+            known += len(ways)
+        self.log_prob, self.keep, self.other = np.concatenate(logs), np.concatenate(keep), np.concatenate(other)
+        self.rest = -np.expm1(self.log_prob)  # the chance of the cell's other spellings
         self.start = np.concatenate((self.start, self.start[-1] + np.cumsum([len(p) for p in paths])))
         self.spelled = np.concatenate((self.spelled, np.array([i for p in paths for i in p], np.int32)))
 
-    def _draw(self, cells: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    def _draw(self, first: np.ndarray, count: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """A spelling for each cell, by its probability."""
-        first = self.first[cells]
-        base = np.floor(self.steps[first] - 1e-12)  # the cell's number
-        base = np.where(self.count[cells] == 1, self.steps[first] - 1, base)
-        return np.clip(np.searchsorted(self.steps, base + rng.random(len(cells)), "right"), first, first + self.count[cells] - 1)
+        even = rng.random(len(first)) * count
+        slot = even.astype(np.int64)
+        at = first + slot
+        return np.where(even - slot < self.keep[at], at, self.other[at])
 
     def sample(self, cells: np.ndarray, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
         """Up to k distinct segmentations: piece ids, log-probability, chance of being among the k."""
         if not len(cells):
             return [(np.empty(0, np.int32), 0.0, 1.0)]
         self._learn(cells)
+        whole = self.first[cells]
+        several = np.flatnonzero(self.count[cells] > 1)  # the search is over these cells alone
+        first, count = whole[several], self.count[cells[several]]
         rng = np.random.Generator(np.random.Philox(seed & (2**64 - 1)))
         taken: list[tuple[np.ndarray, float]] = []
         bound = -math.inf
@@ -103,46 +140,57 @@ class Segmenter:
             if len(taken) == k:
                 bound = -value
                 break
-            choice = np.concatenate((chosen, self._draw(cells[free:], rng)))
+            choice = np.concatenate((chosen, self._draw(first[free:], count[free:], rng)))
             if barred:
-                place = slice(self.first[cells[free]], self.first[cells[free]] + self.count[cells[free]])
-                chances = np.exp(self.log_prob[place])
-                chances[[b - place.start for b in barred]] = 0
-                choice[free] = place.start + rng.choice(len(chances), p=chances / chances.sum())
-            logs = self.log_prob[choice]
-            before = np.concatenate(([0.0], np.cumsum(logs)))
+                chances = np.exp(self.log_prob[first[free]:first[free] + count[free]])
+                chances[[b - first[free] for b in barred]] = 0
+                ends = chances.cumsum()
+                choice[free] = first[free] + ends.searchsorted(rng.random() * ends[-1], "right")
+            before = np.concatenate(([0.0], np.cumsum(self.log_prob[choice])))
             taken.append((choice, float(before[-1])))
             # What is left: equal up to a cell, and another spelling there.
-            gone = np.exp(logs[free:])
-            several = self.count[cells[free:]] > 1
+            rest = np.maximum(self.rest[choice[free:]], 1e-300)
             if barred:
-                gone[0] += np.exp(self.log_prob[list(barred)]).sum()
-                several[0] = self.count[cells[free]] > len(barred) + 1
+                chances[choice[free] - first[free]] = 0
+                rest[0] = chances.sum()
             with np.errstate(divide="ignore"):
-                location = np.where(several, before[free:-1] + np.log(np.maximum(1 - gone, 1e-300)), -np.inf)
-                noisy = location - np.log(rng.exponential(size=len(location)))
-                capped = -np.logaddexp(value, -noisy)  # Gumbel noise, given that it stays below the set's maximum
+                noisy = before[free:-1] + np.log(rest / rng.standard_exponential(len(rest)))
             room = k + 1 - len(taken)
-            best = np.argpartition(-capped, room - 1)[:room] if len(capped) > room else np.arange(len(capped))
+            best = np.argpartition(-noisy, room - 1)[:room] if len(noisy) > room else np.arange(len(noisy))
             for j in best.tolist():
-                if capped[j] > -np.inf:
+                if noisy[j] > -np.inf:
                     number += 1
                     at = free + j
-                    heapq.heappush(queue, (-float(capped[j]), number, at, choice[:at], (*(barred if j == 0 else ()), int(choice[at]))))
-        return [(self._spell(choice), log_prob, 1.0 if bound == -math.inf else float(-np.expm1(-np.exp(min(log_prob - bound, 700.0)))))
-                for choice, log_prob in taken]
-
-    def _spell(self, choice: np.ndarray) -> np.ndarray:
-        sizes = self.start[choice + 1] - self.start[choice]
-        ends = np.cumsum(sizes)
-        return self.spelled[np.repeat(self.start[choice] - ends + sizes, sizes) + np.arange(ends[-1])]
+                    # Gumbel noise, given that it stays below the set's maximum.
+                    capped = float(np.logaddexp(value, -noisy[j]))
+                    heapq.heappush(queue, (capped, number, at, choice[:at], (*(barred if j == 0 else ()), int(choice[at]))))
+        found = []
+        for choice, log_prob in taken:
+            whole[several] = choice
+            found.append((stretches(self.spelled, self.start, whole), log_prob, 1.0 if bound == -math.inf else float(-np.expm1(-np.exp(min(log_prob - bound, 700.0))))))
+        return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x, np.int64) for x in self.model.encode(texts, num_threads=1)]
+        """The tokenizer's own pieces of each whole text.
+
+        Where no piece of the vocabulary reaches from a word into the space after it, every
+        word is encoded once, with the spaces before it, and remembered.
+        """
+        # The encoder puts a space in front of a text, and takes its own mark for a space.
+        spaced = [" " + t.replace(SPACE, " ") if t else "" for t in texts]
+        words = [WORDS.findall(t) if "  " in t else t.split(" ")[1:] for t in spaced]
+        short = [self.by_word and max(map(len, w), default=0) <= LONG_WORD for w in words]
+        if len(self.words) > KNOWN_WORDS:
+            self.words.clear()
+        new = list(set().union(*compress(words, short)).difference(self.words))
+        for word, cells in zip(new, self.model.encode(new, num_threads=1)):
+            self.words[word] = array("i", cells or [self.ids[SPACE]]).tobytes()
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, w)), np.int32) if s else np.array(self.model.encode(t, num_threads=1), np.int32)
+                for t, w, s in zip(texts, words, short)]
 
     def decode(self, pieces: np.ndarray) -> str:
         """The text that any segmentation spells; the encoder's added first space goes."""
-        return b"".join(map(self.raw.__getitem__, pieces.tolist())).decode("utf-8", "replace")[1:]
+        return stretches(self.raw, self.raw_start, pieces).tobytes().decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=2)

@@ -51,6 +51,16 @@ def test_segmentations_restore_the_text(spark):
         assert len(own) == len(set(own)) >= 1
 
 
+def test_remembered_words_encode_as_whole_texts():
+    draw = random.Random(3)
+    texts = ["".join(draw.choice(" ab  ▁\n\té中🙂the<s>.") for _ in range(draw.choice([0, 1, 4, 12, 200]))) for _ in range(3000)]
+    texts += [" ", "  ", "a ", " a", "▁", "x" * 300, "one two  three"]
+    segmenter = Segmenter(PIECES)
+    expected = segmenter.model.encode(texts)
+    for _ in range(2):  # once new, once remembered
+        assert [cells.tolist() for cells in segmenter.encode(texts)] == expected
+
+
 def test_draws_without_replacement_follow_their_probabilities():
     segmenter = Segmenter(PIECES)
     cells = segmenter.encode(["the song"])[0]
