@@ -1,15 +1,16 @@
 """Sampled subword segmentations: encode and decode with a SentencePiece vocabulary.
 
-The tokenizer's own encoding fixes the cells of a lattice: within each cell, every
-spelling of the cell's text with pieces of the vocabulary is a path. A spelling's
-probability is proportional to the product of its pieces' weights, and a segmentation
-of a text is one spelling for each cell.
+A text's lattice has a node at every character and an edge for every piece of the
+vocabulary that is spelled there; each path is a segmentation. A path's probability is
+the product of its pieces' weights, divided by the sum of that over all paths.
+Words that no piece connects have lattices of their own, which are built for many new
+words at a time and remembered.
 
 ``k`` distinct segmentations are drawn without replacement by perturbing all
 segmentations' log-probabilities with Gumbel noise and taking the ``k`` largest. They
 are not listed: a best-first search keeps sets of segmentations in a queue, each with
 the exact maximum of its noisy values. The best set gives its best member, and what is
-left of it is split by the first cell that differs.
+left of it is split by the first piece that differs.
 """
 
 from __future__ import annotations
@@ -17,10 +18,8 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,26 +29,10 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 WORDS = re.compile(" ( *[^ ]+| *$)")
-LONG_WORD = 64  # texts with longer words, such as those in scripts without spaces, are encoded whole
-KNOWN_WORDS = 2**18  # a worker that remembers more, some 60 MB, starts anew
+KNOWN_NODES = 2**21  # a worker that remembers more, some 150 MB, starts anew
 SKEW = 10.0  # added to merge ranks, so that the first pieces don't outweigh all others
 
 
-def alias_table(chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For drawing by given chances in constant time: how often each entry is kept, and which takes its place."""
-    share = (chances * len(chances)).tolist()
-    keep, other = np.ones(len(share)), np.arange(len(share))
-    poor = [i for i, x in enumerate(share) if x < 1]
-    rich = [i for i, x in enumerate(share) if x >= 1]
-    while poor and rich:
-        low, high = poor.pop(), rich[-1]
-        keep[low], other[low] = share[low], high
-        share[high] -= 1 - share[low]
-        if share[high] < 1:
-            poor.append(rich.pop())
-    return keep, other
-
-
 def stretches(flat: np.ndarray, start: np.ndarray, which: np.ndarray) -> np.ndarray:
     """The named stretches of a flat array, one after another."""
     begin = start[which]
@@ -59,134 +42,185 @@ def stretches(flat: np.ndarray, start: np.ndarray, which: np.ndarray) -> np.ndar
 
 
 class Segmenter:
-    """Encodes, samples and decodes with one SentencePiece model file."""
+    """Samples and decodes segmentations with one SentencePiece model file."""
 
     def __init__(self, model_file: str) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        size = self.model.get_piece_size()
-        self.pieces = [self.model.id_to_piece(i) for i in range(size)]
+        self.size = size = self.model.get_piece_size()
+        pieces = [self.model.id_to_piece(i) for i in range(size)]
         plain = [i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) or self.model.is_unused(i))]
-        self.ids = {self.pieces[i]: i for i in plain}
         # A merge vocabulary holds ranks, not probabilities; frequencies fall about as one over the rank.
-        self.weight = {i: -math.log(SKEW + min(-self.model.get_score(i), size)) for i in plain}
-        self.longest = max(map(len, self.ids), default=0)
+        self.rarest = -math.log(SKEW + size)
+        self.weight = np.full(size, self.rarest)
+        self.weight[plain] = [-math.log(SKEW + min(-self.model.get_score(i), size)) for i in plain]
+        self.by_word = not any(SPACE in pieces[i].lstrip(SPACE) for i in plain)
+        # The vocabulary as a tree: a state for every beginning of a piece, with the piece's id if it is whole.
+        begun = {text: n for n, text in enumerate(sorted({pieces[i][:n] for i in plain for n in range(len(pieces[i]) + 1)}))}
+        steps = sorted((begun[text[:-1]] << 21 | ord(text[-1]), n) for text, n in begun.items() if text)
+        self.steps, self.reached = np.array([*steps, (2**62, 0)], np.int64).T.copy()
+        self.whole = np.full(len(begun), -1, np.int32)
+        self.whole[[begun[pieces[i]] for i in plain]] = plain
+        self.bytes = np.array([self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         raw = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else p.replace(SPACE, " ").encode()
-               for i, p in enumerate(self.pieces)]
+               for i, p in enumerate(pieces)]
         self.raw, self.raw_start = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
-        self.by_word = SPACE in self.ids and not any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words: dict[str, bytes] = {}
-        # Spellings of the cells met so far, one after another, with an alias table for each cell:
-        # a spelling drawn evenly is kept with its chance in ``keep``, else ``other`` takes its place.
-        self.first = np.full(size, -1, np.int64)
-        self.count = np.zeros(size, np.int64)
-        self.log_prob, self.rest, self.keep = np.empty(0), np.empty(0), np.empty(0)
-        self.other = np.empty(0, np.int64)
-        self.start, self.spelled = np.zeros(1, np.int64), np.empty(0, np.int32)
-
-    def _spellings(self, piece: int) -> list[tuple[float, tuple[int, ...]]]:
-        if piece not in self.weight:
-            return [(0.0, (piece,))]
-        text = self.pieces[piece]
-        ways: list[list[tuple[float, tuple[int, ...]]]] = [[(0.0, ())]]
-        for end in range(1, len(text) + 1):
-            ways.append([(w + self.weight[i], (*path, i)) for begin in range(max(0, end - self.longest), end)
-                         if (i := self.ids.get(text[begin:end])) is not None for w, path in ways[begin]])
-        return ways[-1]
-
-    def _learn(self, cells: np.ndarray) -> None:
-        unmet = self.first[cells] < 0
-        if not unmet.any():
-            return
-        known, logs, keep, other, paths = len(self.log_prob), [self.log_prob], [self.keep], [self.other], []
-        for piece in np.unique(cells[unmet]).tolist():
-            ways = self._spellings(piece)
-            weights = np.array([w for w, _ in ways])
-            log_prob = weights - np.logaddexp.reduce(weights)
-            self.first[piece], self.count[piece] = known, len(ways)
-            kept, instead = alias_table(np.exp(log_prob))
-            logs.append(log_prob)
-            keep.append(kept)
-            other.append(known + instead)
-            paths += [p for _, p in ways]
-            known += len(ways)
-        self.log_prob, self.keep, self.other = np.concatenate(logs), np.concatenate(keep), np.concatenate(other)
-        self.rest = -np.expm1(self.log_prob)  # the chance of the cell's other spellings
-        self.start = np.concatenate((self.start, self.start[-1] + np.cumsum([len(p) for p in paths])))
-        self.spelled = np.concatenate((self.spelled, np.array([i for p in paths for i in p], np.int32)))
-
-    def _draw(self, first: np.ndarray, count: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """A spelling for each cell, by its probability."""
-        even = rng.random(len(first)) * count
-        slot = even.astype(np.int64)
-        at = first + slot
-        return np.where(even - slot < self.keep[at], at, self.other[at])
-
-    def sample(self, cells: np.ndarray, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words: dict[str, int] = {}  # each word's first node
+        # By node: its first edge, and whether every path meets it.
+        self.first, self.always = np.zeros(1, np.int64), np.empty(0, bool)
+        # By edge: piece, characters, log-probability at its node, and the probability of the node's other edges and of those up to it.
+        self.piece, self.length = np.empty(0, np.int32), np.empty(0, np.int16)
+        self.log_prob, self.rest, self.upto = np.empty(0), np.empty(0, np.float32), np.empty(0, np.float32)
+
+    def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece at every character: its place, length and id, by place and the longest first."""
+        at, state, found = np.arange(len(text)), np.zeros(len(text), np.int64), []
+        length = 0
+        while len(at):
+            wanted = state << 21 | text[at + length]
+            step = self.steps.searchsorted(wanted)
+            going = self.steps[step] == wanted
+            length += 1
+            at, state = at[going], self.reached[step[going]]
+            piece = self.whole[state]
+            some = piece >= 0
+            found.append((at[some], np.full(np.count_nonzero(some), length), piece[some]))
+            if length == 1:  # characters that the vocabulary doesn't have are spelled in bytes
+                lacking = np.ones(len(text), bool)
+                lacking[found[0][0]] = False
+                lacking = np.flatnonzero(lacking)
+                codes = text[lacking]
+                found.append((lacking, np.ones(len(lacking), np.int64), np.where(codes < 128, self.bytes[codes & 127], self.size + codes)))
+            going = at + length < len(text)
+            at, state = at[going], state[going]
+        place, lengths, piece = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(place * (length + 1) - lengths)
+        return place[order], lengths[order], piece[order]
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the lattices of new words, each with the space before it."""
+        # No piece has a null character, so none reaches from one word into the next.
+        text = np.frombuffer("".join([SPACE + w.replace(" ", SPACE) + "\0" for w in words]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        place, length, piece = self._edges(text)
+        known, size = len(self.always), len(text)
+        self.words.update(zip(words, (known + np.cumsum([0, *(len(w) + 2 for w in words[:-1])])).tolist()))
+        inside = np.zeros(size + 1, np.int64)
+        np.add.at(inside, place + 1, 1)
+        np.add.at(inside, place + length, -1)
+        always = np.cumsum(inside) == 0
+        # Sum up the weights of all paths from each node to the next that every path meets, the nearest first.
+        weight = np.where(piece < self.size, self.weight[np.minimum(piece, self.size - 1)], self.rarest)
+        first = np.searchsorted(place, np.arange(size + 1))
+        ends = np.flatnonzero(always)
+        far = ends[ends.searchsorted(np.arange(size), "right")] - np.arange(size)
+        nodes = np.argsort(far, kind="stable")
+        total, most, others = np.zeros(size + 1), np.zeros(size), np.zeros(size)
+        for now in np.split(nodes, np.flatnonzero(np.diff(far[nodes])) + 1):
+            counts = first[now + 1] - first[now]
+            starts = np.cumsum(counts) - counts
+            edges = np.repeat(first[now] - starts, counts) + np.arange(counts.sum())
+            ahead = place[edges] + length[edges]
+            weight[edges] += np.where(always[ahead], 0.0, total[ahead])
+            top = np.maximum.reduceat(weight[edges], starts)
+            chances = np.exp(weight[edges] - np.repeat(top, counts))
+            total[now] = top + np.log(np.add.reduceat(chances, starts))
+            most[now] = top
+            # Not by subtraction from one, which may leave nothing of them.
+            others[now] = np.add.reduceat(np.where(chances == 1, 0.0, chances), starts) + np.add.reduceat((chances == 1).astype(float), starts) - 1
+        log_prob = weight - total[place]
+        prob = np.exp(log_prob)
+        rest = np.where(weight == most[place], others[place] * np.exp(most - total[:-1])[place], 1 - prob)
+        sums = np.cumsum(prob)
+        upto = sums - (sums - prob)[first[place]]
+        upto[first[1:] - 1] = np.inf
+        self.first = np.concatenate((self.first, self.first[-1] + first[1:]))
+        for name, more in (("always", always[:-1]), ("piece", piece.astype(np.int32)), ("length", length.astype(self.length.dtype)),
+                           ("log_prob", log_prob), ("rest", rest.astype(np.float32)), ("upto", upto.astype(np.float32))):
+            setattr(self, name, np.concatenate((getattr(self, name), more)))
+
+    def lattices(self, texts: list[str]) -> list[np.ndarray]:
+        """For each whole text the node at every character, with the space that the encoder puts in front.
+
+        They are good until the next call, which may forget them.
+        """
+        if len(self.always) > KNOWN_NODES:
+            self._forget()
+        spaced = [" " + t.replace(SPACE, " ") if t else "" for t in texts]  # the encoder takes its own mark for a space
+        words = [([t[1:]] if t else []) if not self.by_word else WORDS.findall(t) if "  " in t else t.split(" ")[1:] for t in spaced]
+        new = list(set().union(*words).difference(self.words))
+        if new:
+            self._learn(new)
+        found = []
+        for own in words:
+            start, sizes = np.fromiter(map(self.words.__getitem__, own), np.int64, len(own)), np.fromiter(map(len, own), np.int64, len(own)) + 1
+            ends = np.cumsum(sizes)
+            found.append(np.repeat(start - ends + sizes, sizes) + np.arange(sizes.sum()))
+        return found
+
+    def sample(self, nodes: np.ndarray, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
         """Up to k distinct segmentations: piece ids, log-probability, chance of being among the k."""
-        if not len(cells):
+        if not len(nodes):
             return [(np.empty(0, np.int32), 0.0, 1.0)]
-        self._learn(cells)
-        whole = self.first[cells]
-        several = np.flatnonzero(self.count[cells] > 1)  # the search is over these cells alone
-        first, count = whole[several], self.count[cells[several]]
+        first, count = self.first[nodes], self.first[nodes + 1] - self.first[nodes]
+        always = np.append(self.always[nodes], True)
+        starts = np.flatnonzero(always[:-1])
         rng = np.random.Generator(np.random.Philox(seed & (2**64 - 1)))
         taken: list[tuple[np.ndarray, float]] = []
         bound = -math.inf
-        # Entries: noisy maximum (negated), number, start of the free part, choices before it, spellings ruled out there.
+        # Entries: noisy maximum (negated), number, place where the free part starts, edges before it, edges ruled out there.
         queue = [(math.log(rng.exponential()), 0, 0, np.empty(0, np.int64), ())]
         number = 0
         while queue:
-            value, _, free, chosen, barred = heapq.heappop(queue)
+            value, _, place, chosen, barred = heapq.heappop(queue)
             if len(taken) == k:
                 bound = -value
                 break
-            choice = np.concatenate((chosen, self._draw(first[free:], count[free:], rng)))
-            if barred:
-                chances = np.exp(self.log_prob[first[free]:first[free] + count[free]])
-                chances[[b - first[free] for b in barred]] = 0
-                ends = chances.cumsum()
-                choice[free] = first[free] + ends.searchsorted(rng.random() * ends[-1], "right")
+            # The stretches between places that every path meets are independent, so all are walked at once.
+            edges = np.full(len(nodes) - place, -1)
+            now = np.append(place, starts[starts.searchsorted(place, "right"):])
+            while len(now):
+                drawn, even = first[now], rng.random(len(now))
+                more = np.flatnonzero(even >= self.upto[drawn])
+                while len(more):
+                    drawn[more] += 1
+                    more = more[even[more] >= self.upto[drawn[more]]]
+                if barred and now[0] == place:
+                    chances = np.exp(self.log_prob[first[place]:first[place] + count[place]])
+                    chances[[b - first[place] for b in barred]] = 0
+                    ends = chances.cumsum()
+                    drawn[0] = first[place] + ends.searchsorted(rng.random() * ends[-1], "right")
+                edges[now - place] = drawn
+                now = now + self.length[drawn]
+                now = now[~always[now]]
+            free, met = len(chosen), np.flatnonzero(edges >= 0)
+            choice = np.concatenate((chosen, edges[met]))
             before = np.concatenate(([0.0], np.cumsum(self.log_prob[choice])))
             taken.append((choice, float(before[-1])))
-            # What is left: equal up to a cell, and another spelling there.
-            rest = np.maximum(self.rest[choice[free:]], 1e-300)
+            # What is left: equal up to a place, and another edge there.
+            left = self.rest[choice[free:]]
             if barred:
-                chances[choice[free] - first[free]] = 0
-                rest[0] = chances.sum()
+                chances[choice[free] - first[place]] = 0
+                left[0] = chances.sum()
             with np.errstate(divide="ignore"):
-                noisy = before[free:-1] + np.log(rest / rng.standard_exponential(len(rest)))
+                noisy = before[free:-1] + np.log(left / rng.standard_exponential(len(left)))
             room = k + 1 - len(taken)
             best = np.argpartition(-noisy, room - 1)[:room] if len(noisy) > room else np.arange(len(noisy))
             for j in best.tolist():
                 if noisy[j] > -np.inf:
                     number += 1
-                    at = free + j
                     # Gumbel noise, given that it stays below the set's maximum.
                     capped = float(np.logaddexp(value, -noisy[j]))
-                    heapq.heappush(queue, (capped, number, at, choice[:at], (*(barred if j == 0 else ()), int(choice[at]))))
-        found = []
-        for choice, log_prob in taken:
-            whole[several] = choice
-            found.append((stretches(self.spelled, self.start, whole), log_prob, 1.0 if bound == -math.inf else float(-np.expm1(-np.exp(min(log_prob - bound, 700.0))))))
-        return found
+                    heapq.heappush(queue, (capped, number, place + int(met[j]), choice[:free + j], (*(barred if j == 0 else ()), int(choice[free + j]))))
+        return [(self._pieces(choice), log_prob, 1.0 if bound == -math.inf else float(-np.expm1(-np.exp(min(log_prob - bound, 700.0)))))
+                for choice, log_prob in taken]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The tokenizer's own pieces of each whole text.
-
-        Where no piece of the vocabulary reaches from a word into the space after it, every
-        word is encoded once, with the spaces before it, and remembered.
-        """
-        # The encoder puts a space in front of a text, and takes its own mark for a space.
-        spaced = [" " + t.replace(SPACE, " ") if t else "" for t in texts]
-        words = [WORDS.findall(t) if "  " in t else t.split(" ")[1:] for t in spaced]
-        short = [self.by_word and max(map(len, w), default=0) <= LONG_WORD for w in words]
-        if len(self.words) > KNOWN_WORDS:
-            self.words.clear()
-        new = list(set().union(*compress(words, short)).difference(self.words))
-        for word, cells in zip(new, self.model.encode(new, num_threads=1)):
-            self.words[word] = array("i", cells or [self.ids[SPACE]]).tobytes()
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, w)), np.int32) if s else np.array(self.model.encode(t, num_threads=1), np.int32)
-                for t, w, s in zip(texts, words, short)]
+    def _pieces(self, edges: np.ndarray) -> np.ndarray:
+        pieces = self.piece[edges]
+        if pieces.max() < self.size:
+            return pieces
+        return np.array([i for p in pieces.tolist() for i in ((p,) if p < self.size else self.bytes[list(chr(p - self.size).encode())].tolist())], np.int32)
 
     def decode(self, pieces: np.ndarray) -> str:
         """The text that any segmentation spells; the encoder's added first space goes."""
@@ -217,8 +251,8 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, id_col: s
                 part = batch.slice(i, 256)
                 texts = [t or "" for t in part.column(2).to_pylist()]
                 rows, found, restored = [], [], []
-                for row, (text, cells, key) in enumerate(zip(texts, known.encode(texts), part.column(1).to_pylist())):
-                    for n, drawn in enumerate(known.sample(cells, k, key), 1):
+                for row, (text, nodes, key) in enumerate(zip(texts, known.lattices(texts), part.column(1).to_pylist())):
+                    for n, drawn in enumerate(known.sample(nodes, k, key), 1):
                         rows.append((row, n))
                         found.append(drawn)
                         restored.append(known.decode(drawn[0]) == text)

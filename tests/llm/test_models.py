@@ -51,25 +51,57 @@ def test_segmentations_restore_the_text(spark):
         assert len(own) == len(set(own)) >= 1
 
 
-def test_remembered_words_encode_as_whole_texts():
+def edges_at(segmenter, node):
+    """Pieces at a node with the characters that they take, as the lattice has them."""
+    return {tuple(segmenter._pieces(np.array([e])).tolist()): (int(segmenter.length[e]), float(segmenter.log_prob[e]))
+            for e in range(segmenter.first[node], segmenter.first[node + 1])}
+
+
+def test_remembered_words_hold_the_encoding_of_whole_texts():
     draw = random.Random(3)
     texts = ["".join(draw.choice(" ab  ▁\n\té中🙂the<s>.") for _ in range(draw.choice([0, 1, 4, 12, 200]))) for _ in range(3000)]
-    texts += [" ", "  ", "a ", " a", "▁", "x" * 300, "one two  three"]
+    texts += [" ", "  ", "a ", " a", "▁", "x" * 300, "one two  three", "a\0b"]
     segmenter = Segmenter(PIECES)
     expected = segmenter.model.encode(texts)
     for _ in range(2):  # once new, once remembered
-        assert [cells.tolist() for cells in segmenter.encode(texts)] == expected
+        for nodes, pieces in zip(segmenter.lattices(texts), expected):
+            at = done = 0
+            while at < len(nodes):
+                edges = edges_at(segmenter, nodes[at])
+                taken = next(n for n in (1, 2, 3, 4) if tuple(pieces[done:done + n]) in edges)
+                at, done = at + edges[tuple(pieces[done:done + taken])][0], done + taken
+            assert (at, done) == (len(nodes), len(pieces))
+
+
+def every_segmentation(segmenter, text):
+    """All ways to spell a text with whole pieces, and the logarithm of each one's share of all weights."""
+    ids = {segmenter.model.id_to_piece(i): i for i in range(segmenter.size) if not (segmenter.model.is_byte(i) or segmenter.model.is_control(i) or segmenter.model.is_unknown(i))}
+    ways = [{(): 0.0}]
+    for end in range(1, len(text) + 1):
+        ways.append({(*path, ids[text[begin:end]]): weight + segmenter.weight[ids[text[begin:end]]]
+                     for begin in range(end) if text[begin:end] in ids for path, weight in ways[begin].items()})
+    whole = math.log(sum(map(math.exp, ways[-1].values())))
+    return {path: weight - whole for path, weight in ways[-1].items()}
+
+
+@pytest.mark.parametrize("text", ["inoran", "the", "on  the", "a song."])
+def test_every_segmentation_can_be_drawn(text):
+    segmenter = Segmenter(PIECES)
+    expected = every_segmentation(segmenter, "▁" + text.replace(" ", "▁"))
+    for seed in range(3):
+        drawn = segmenter.sample(segmenter.lattices([text])[0], len(expected) + 1, seed)
+        assert len(drawn) == len(expected)
+        assert {tuple(p.tolist()): x for p, x, _ in drawn} == pytest.approx(expected)
+        assert all(inclusion == 1 for _, _, inclusion in drawn)
 
 
 def test_draws_without_replacement_follow_their_probabilities():
     segmenter = Segmenter(PIECES)
-    cells = segmenter.encode(["the song"])[0]
-    segmenter.sample(cells, 1, 0)
-    places = [range(segmenter.first[c], segmenter.first[c] + segmenter.count[c]) for c in cells]
-    assert sum(math.exp(segmenter.log_prob[i]) for i in places[0]) == pytest.approx(1)
+    nodes = segmenter.lattices(["the song"])[0]
+    assert sum(math.exp(x) for _, x in edges_at(segmenter, nodes[0]).values()) == pytest.approx(1)
     firsts, both = {}, {}
     for seed in range(4000):
-        drawn = segmenter.sample(cells, 2, seed)
+        drawn = segmenter.sample(nodes, 2, seed)
         assert len({tuple(p) for p, _, _ in drawn}) == 2
         for table, some in ((firsts, drawn[:1]), (both, drawn)):
             for pieces, log_prob, inclusion in some:
