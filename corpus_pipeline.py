@@ -26,10 +26,16 @@ LEAST_LANGUAGE_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those in which no learned language stands out."""
+    """Drop documents without a letter, and those in which no learned language stands out.
+
+    Without any labelled document no language can be learned, and only the first rule holds.
+    """
+    model = train_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     # The whole document travels as the id, which saves a join back to it.
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("text").alias("text"))
-    found = detect_languages(rows, train_languages(docs), id_col="doc").withColumnRenamed("doc_id", "doc")
+    found = detect_languages(rows, model, id_col="doc").withColumnRenamed("doc_id", "doc")
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
 
 

@@ -18,6 +18,7 @@ from aqlake.llm.fingerprints import close_fingerprints, fingerprint, near_copies
 from aqlake.llm.mixture import mix_sources, source_targets
 from aqlake.llm.repeats import SuffixIndex, remove_repeats
 from aqlake.llm.shards import balanced_shards
+from corpus_pipeline import keep_known_languages
 
 # Columns whose names the operators use themselves.
 SCHEMA = "doc_id long, text string, source string, lang string, digest string, size long, key string"
@@ -56,6 +57,11 @@ def test_exact_copies_compare_content_when_digests_clash(spark):
     assert {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in found} == {0: (0, 2), 1: (1, 3), 2: (0, 2), 3: (3, 1), 4: (1, 3), 5: (1, 3)}
 
 
+def test_unlabelled_documents_stay_if_they_have_a_letter(spark):
+    docs = table(spark, ["The river.", None, "", "12 %% 34", "木", "é"])
+    assert sorted(r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()) == [0, 4, 5]
+
+
 def test_fingerprint_of_every_bit(texts):
     for text in texts[:40]:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
