@@ -28,6 +28,10 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text isn't shown, or is part of a control.
 SILENT = frozenset("script style template head title noscript iframe object svg canvas select textarea button audio video map datalist".split())
+# Stray end tags inside these don't end what is around them.
+CLOSED = frozenset("template object select".split())
+# What a head may hold; anything else begins the body.
+HEAD = frozenset("html head base link meta title script style template noscript".split())
 # An opening element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article section main body".split())
@@ -87,27 +91,41 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node(-1, "page")]
         self.open: list[tuple[str, int]] = [("page", 0)]  # tag and its node; inline elements have the block's
-        self.silent: list[str] = []
+        self.silent = 0  # place among the open elements of the outermost one that isn't shown; 0 if there is none
         self.links = 0
         self.run: Node | None = None
         self.feed(html)
         self.close()
 
     def _leave(self, depth: int) -> None:
-        for tag, _ in self.open[depth:]:
+        for tag, _ in self.open[depth:self.silent or None]:
             self.links -= tag == "a"
             if tag not in INLINE:
                 self.run = None
         del self.open[depth:]
+        if depth <= self.silent:
+            self.silent = 0
+
+    def _end_implied(self, tag: str) -> None:
+        """End the open elements that can't hold the new one."""
+        ended = ENDS.get(tag, set()) | {"p"}
+        for depth in range(len(self.open) - 1, 0, -1):
+            name = self.open[depth][0]
+            if name in ended:
+                self._leave(depth)
+            elif name in SCOPES or name in SILENT:
+                break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
         hidden = "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style") or "", re.I)
+        if self.silent and (tag == "body" or self.open[-1][0] == "head" and tag not in HEAD):
+            self._leave(self.silent)
+        if self.silent and tag not in VOID and tag not in INLINE:
+            self._end_implied(tag)
         if self.silent:
-            if tag == self.silent[-1] and tag not in VOID:
-                self.silent.append(tag)
-            elif tag == "body":
-                self.silent = []
+            if tag not in VOID:
+                self.open.append((tag, self.open[-1][1]))
             return
         if tag in VOID:
             if tag == "br":
@@ -116,16 +134,11 @@ class PageTree(HTMLParser):
                 self.run = None
             return
         if tag in SILENT or hidden:
-            self.silent.append(tag)
+            self.silent = len(self.open)
+            self.open.append((tag, self.open[-1][1]))
             return
         if tag not in INLINE:
-            ended = ENDS.get(tag, set()) | {"p"}
-            for depth in range(len(self.open) - 1, 0, -1):
-                name = self.open[depth][0]
-                if name in ended:
-                    self._leave(depth)
-                elif name in SCOPES:
-                    break
+            self._end_implied(tag)
             self.run = None
             role, above = _role(tag, attributes), self.nodes[self.open[-1][1]]
             self.nodes.append(Node(self.open[-1][1], tag, role, _role_below(above), content="data-keep" in attributes))
@@ -135,10 +148,6 @@ class PageTree(HTMLParser):
             self.open.append((tag, self.open[-1][1]))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.silent:
-            if tag == self.silent[-1]:
-                self.silent.pop()
-            return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.open[depth][0]
             if name == tag:
@@ -146,8 +155,12 @@ class PageTree(HTMLParser):
                 break
             if tag in INLINE and name not in INLINE:
                 break  # a stray end of an inline element closes no block
+            if name in CLOSED:
+                break
 
     def handle_data(self, data: str) -> None:
+        if self.silent and self.open[-1][0] == "head" and data.strip():
+            self._leave(self.silent)
         if self.silent:
             return
         if self.run is None:

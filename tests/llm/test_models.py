@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aqlake.llm.languages import UNKNOWN, detect_languages, held_out, train_languages
 from aqlake.llm.neighbours import nearest_neighbours
-from aqlake.llm.page_text import PageModel, extract_pages
+from aqlake.llm.page_text import PageModel, PageTree, extract_pages
 from aqlake.llm.labelled_pages import PAGES
 from aqlake.llm.segments import Segmenter, sample_segmentations
 from aqlake.llm.token_totals import commit_batch, follow_documents, token_totals
@@ -127,6 +127,20 @@ def test_main_text_of_pages(spark):
     assert [rows[i] for i in range(4)] == ["", "", "plain", "open\nnext"] and rows[6] == "\n".join(["word"] * 20_000)
 
 
+@pytest.mark.parametrize(("html", "shown"), [
+    ("<article><p hidden>no<p>One.<p>Two.</article>", "One.Two."),
+    ("<ul><li style='display:none'>no<li>One.<li>Two.</ul>", "One.Two."),
+    ("<div><div hidden><b>no</div><p>One.</p></div>", "One."),
+    ("<section><span hidden>no</section><p>One.</p>", "One."),
+    ("<html><head><title>no</title><meta charset=utf-8><p>One.</p>", "One."),
+    ("<head><style>no</style>One.", "One."),
+    ("<p>One <svg><g><title>no</title></g></svg><button><div>no</div></button>two.</p>", "One two."),
+    ("<div><template><p>no</div>no</template>One.</div>", "One."),
+])
+def test_hidden_elements_end_like_others(html, shown):
+    assert "".join(n.text for n in PageTree(html).nodes if n.tag == "#text") == shown
+
+
 def test_nearest_neighbours_find_nine_of_ten(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(3000, 24))
