@@ -8,8 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqlake.llm.alignment import align_tokens, link_strength
 from aqlake.llm.exact_copies import exact_copies
 from aqlake.llm.fingerprints import near_copies
+from aqlake.llm.frames import store
 from aqlake.llm.languages import detect_languages, held_out, train_languages
 from aqlake.llm.mixture import mix_sources
 from aqlake.llm.neighbours import nearest_neighbours
@@ -18,6 +20,7 @@ from aqlake.llm.repeats import remove_repeats
 from aqlake.llm.segments import sample_segmentations
 from aqlake.llm.shards import balanced_shards
 from aqlake.llm.token_totals import follow_documents
+from aqlake.llm.top_products import top_products
 from aqlake.session import job_folder
 from aqlake.sources.storage import signature
 from aqlake.sources.tables import read_table, table_path
@@ -85,3 +88,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 200 bytes that occur elsewhere."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector, components in whole 256ths."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    vector = F.col("embedding").cast("array<double>")
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = vectors.where(finite).select("vec_id", F.transform(vector, lambda x: F.floor(x * 256)).alias("parts"))
+    sparse = rows.select(
+        "vec_id", F.filter(F.transform("parts", lambda x, i: F.when(x != 0, i)), lambda i: i.isNotNull()).alias("terms"),
+        F.filter("parts", lambda x: x != 0).alias("weights"))
+    return top_products(sparse, F.col("vec_id") % 50 == 0, id_col="vec_id").withColumnRenamed("id", "vec_id")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how usual those overlaps are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = store(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return link_strength(stored).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
