@@ -4,7 +4,8 @@ A text's lattice has a node at every character and an edge for every piece of th
 vocabulary that is spelled there; each path is a segmentation. A path's probability is
 the product of its pieces' weights, divided by the sum of that over all paths.
 Words that no piece connects have lattices of their own, which are built for many new
-words at a time and remembered.
+words at a time and remembered. When the memory for them is full, words that have occurred
+only once since the last time make room.
 
 ``k`` distinct segmentations are drawn without replacement by perturbing all
 segmentations' log-probabilities with Gumbel noise and taking the ``k`` largest. They
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 WORDS = re.compile(" ( *[^ ]+| *$)")
-KNOWN_NODES = 2**21  # a worker that remembers more, some 150 MB, starts anew
+KNOWN_NODES = 2**21  # a worker that remembers more, some 150 MB, keeps only words that came back
+SLOTS, SPREAD = 2**18, 0x1E3779B97F4A7C15  # of the table of steps, for vocabularies of up to some 100,000 pieces at full speed
 SKEW = 10.0  # added to merge ranks, so that the first pieces don't outweigh all others
 
 
@@ -57,7 +59,7 @@ class Segmenter:
         # The vocabulary as a tree: a state for every beginning of a piece, with the piece's id if it is whole.
         begun = {text: n for n, text in enumerate(sorted({pieces[i][:n] for i in plain for n in range(len(pieces[i]) + 1)}))}
         steps = sorted((begun[text[:-1]] << 21 | ord(text[-1]), n) for text, n in begun.items() if text)
-        self.steps, self.reached = np.array([*steps, (2**62, 0)], np.int64).T.copy()
+        self._hash(*np.array(steps, np.int64).T)
         self.whole = np.full(len(begun), -1, np.int32)
         self.whole[[begun[pieces[i]] for i in plain]] = plain
         self.bytes = np.array([self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
@@ -66,24 +68,79 @@ class Segmenter:
         self.raw, self.raw_start = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
         self._forget()
 
+    def _hash(self, steps: np.ndarray, reached: np.ndarray) -> None:
+        """A table of steps in the tree; a step whose slot is taken goes to the next free one."""
+        self.steps, self.reached = np.full(SLOTS + len(steps), -1, np.int64), np.full(SLOTS + len(steps), -1, np.int32)
+        slot = steps * SPREAD >> 32 & SLOTS - 1
+        while len(steps):
+            _, first = np.unique(slot, return_index=True)
+            placed = np.zeros(len(steps), bool)
+            placed[first[self.steps[slot[first]] < 0]] = True
+            self.steps[slot[placed]], self.reached[slot[placed]] = steps[placed], reached[placed]
+            steps, reached, slot = steps[~placed], reached[~placed], slot[~placed] + 1
+
+    def _step(self, wanted: np.ndarray) -> np.ndarray:
+        """The state that each step leads to, or -1."""
+        slot = wanted * SPREAD >> 32 & SLOTS - 1
+        there = self.steps[slot]
+        further = np.flatnonzero((there != wanted) & (there >= 0))
+        while len(further):
+            slot[further] += 1
+            there = self.steps[slot[further]]
+            further = further[(there != wanted[further]) & (there >= 0)]
+        return np.where(self.steps[slot] == wanted, self.reached[slot], -1).astype(np.int64)
+
     def _forget(self) -> None:
         self.words: dict[str, int] = {}  # each word's first node
-        # By node: its first edge, and whether every path meets it.
-        self.first, self.always = np.zeros(1, np.int64), np.empty(0, bool)
+        self.nodes = self.edges = 0
+        # By node: its first edge, whether every path meets it, and whether the word that begins there came back.
+        self.first, self.always, self.again = np.zeros(1, np.int64), np.empty(0, bool), np.empty(0, bool)
         # By edge: piece, characters, log-probability at its node, and the probability of the node's other edges and of those up to it.
         self.piece, self.length = np.empty(0, np.int32), np.empty(0, np.int16)
         self.log_prob, self.rest, self.upto = np.empty(0), np.empty(0, np.float32), np.empty(0, np.float32)
 
+    def _add(self, first: np.ndarray, by_node: dict[str, np.ndarray], by_edge: dict[str, np.ndarray]) -> None:
+        """Append nodes and edges; ``first`` has the first edge after each node."""
+        for used, more, columns in ((self.nodes, len(first), by_node), (self.edges, len(by_edge["piece"]), by_edge)):
+            for name, values in columns.items():
+                held = getattr(self, name)
+                if used + more > len(held):  # pages that are not written to take no memory
+                    held, old = np.empty(max(KNOWN_NODES * (1 if columns is by_node else 3), 2 * (used + more)), held.dtype), held
+                    held[:used] = old[:used]
+                    setattr(self, name, held)
+                held[used:used + more] = values
+        if self.nodes + len(first) >= len(self.first):
+            self.first = np.append(self.first[:self.nodes + 1], np.empty(max(KNOWN_NODES, 2 * len(first) + self.nodes), np.int64))
+        self.first[self.nodes + 1:self.nodes + 1 + len(first)] = self.edges + first
+        self.nodes, self.edges = self.nodes + len(first), self.edges + len(by_edge["piece"])
+
+    def _make_room(self) -> None:
+        """Keep the words that came back, or none if they are too many."""
+        kept = [(word, start) for word, start in self.words.items() if self.again[start]]
+        sizes = np.array([len(word) + 2 for word, _ in kept], np.int64)
+        if sizes.sum() > KNOWN_NODES // 2:
+            kept, sizes = [], sizes[:0]
+        start = np.array([start for _, start in kept], np.int64)
+        ends = np.cumsum(sizes)
+        nodes = np.repeat(start - ends + sizes, sizes) + np.arange(sizes.sum())
+        counts = self.first[nodes + 1] - self.first[nodes]
+        after = np.cumsum(counts)
+        edges = np.repeat(self.first[nodes] - after + counts, counts) + np.arange(counts.sum())
+        by_node = {"always": self.always[nodes], "again": np.zeros(len(nodes), bool)}
+        by_edge = {name: getattr(self, name)[edges] for name in ("piece", "length", "log_prob", "rest", "upto")}
+        self._forget()
+        self._add(after, by_node, by_edge)
+        self.words = dict(zip([word for word, _ in kept], (ends - sizes).tolist()))
+
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every piece at every character: its place, length and id, by place and the longest first."""
         at, state, found = np.arange(len(text)), np.zeros(len(text), np.int64), []
         length = 0
         while len(at):
-            wanted = state << 21 | text[at + length]
-            step = self.steps.searchsorted(wanted)
-            going = self.steps[step] == wanted
+            state = self._step(state << 21 | text[at + length])
+            going = state >= 0
             length += 1
-            at, state = at[going], self.reached[step[going]]
+            at, state = at[going], state[going]
             piece = self.whole[state]
             some = piece >= 0
             found.append((at[some], np.full(np.count_nonzero(some), length), piece[some]))
@@ -104,7 +161,7 @@ class Segmenter:
         # No piece has a null character, so none reaches from one word into the next.
         text = np.frombuffer("".join([SPACE + w.replace(" ", SPACE) + "\0" for w in words]).encode("utf-32-le"), np.uint32).astype(np.int64)
         place, length, piece = self._edges(text)
-        known, size = len(self.always), len(text)
+        known, size = self.nodes, len(text)
         self.words.update(zip(words, (known + np.cumsum([0, *(len(w) + 2 for w in words[:-1])])).tolist()))
         inside = np.zeros(size + 1, np.int64)
         np.add.at(inside, place + 1, 1)
@@ -135,86 +192,101 @@ class Segmenter:
         sums = np.cumsum(prob)
         upto = sums - (sums - prob)[first[place]]
         upto[first[1:] - 1] = np.inf
-        self.first = np.concatenate((self.first, self.first[-1] + first[1:]))
-        for name, more in (("always", always[:-1]), ("piece", piece.astype(np.int32)), ("length", length.astype(self.length.dtype)),
-                           ("log_prob", log_prob), ("rest", rest.astype(np.float32)), ("upto", upto.astype(np.float32))):
-            setattr(self, name, np.concatenate((getattr(self, name), more)))
+        self._add(first[1:], {"always": always[:-1], "again": np.zeros(size, bool)},
+                  {"piece": piece, "length": length, "log_prob": log_prob, "rest": rest, "upto": upto})
 
     def lattices(self, texts: list[str]) -> list[np.ndarray]:
         """For each whole text the node at every character, with the space that the encoder puts in front.
 
         They are good until the next call, which may forget them.
         """
-        if len(self.always) > KNOWN_NODES:
-            self._forget()
+        if self.nodes > KNOWN_NODES:
+            self._make_room()
         spaced = [" " + t.replace(SPACE, " ") if t else "" for t in texts]  # the encoder takes its own mark for a space
         words = [([t[1:]] if t else []) if not self.by_word else WORDS.findall(t) if "  " in t else t.split(" ")[1:] for t in spaced]
-        new = list(set().union(*words).difference(self.words))
+        new, known = list(set().union(*words).difference(self.words)), self.nodes
         if new:
             self._learn(new)
-        found = []
-        for own in words:
-            start, sizes = np.fromiter(map(self.words.__getitem__, own), np.int64, len(own)), np.fromiter(map(len, own), np.int64, len(own)) + 1
-            ends = np.cumsum(sizes)
-            found.append(np.repeat(start - ends + sizes, sizes) + np.arange(sizes.sum()))
-        return found
+        flat = [word for own in words for word in own]
+        start, sizes = np.fromiter(map(self.words.__getitem__, flat), np.int64, len(flat)), np.fromiter(map(len, flat), np.int64, len(flat)) + 1
+        self.again[start[start < known]] = True
+        ends = np.cumsum(sizes)
+        nodes = np.repeat(start - ends + sizes, sizes) + np.arange(sizes.sum())
+        return np.split(nodes, np.append(0, ends)[np.cumsum([len(own) for own in words[:-1]], dtype=np.int64)]) if words else []
 
-    def sample(self, nodes: np.ndarray, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
-        """Up to k distinct segmentations: piece ids, log-probability, chance of being among the k."""
-        if not len(nodes):
-            return [(np.empty(0, np.int32), 0.0, 1.0)]
-        first, count = self.first[nodes], self.first[nodes + 1] - self.first[nodes]
-        always = np.append(self.always[nodes], True)
+    def _walk(self, first: np.ndarray, always: np.ndarray, now: np.ndarray, even: np.ndarray, edges: np.ndarray) -> None:
+        """Draw an edge at each place in ``now`` and onwards, up to the next place that every path meets."""
+        while len(now):
+            drawn, chance = first[now], even[now]
+            more = np.flatnonzero(chance >= self.upto[drawn])
+            while len(more):
+                drawn[more] += 1
+                more = more[chance[more] >= self.upto[drawn[more]]]
+            edges[now] = drawn
+            now = now + self.length[drawn]
+            now = now[~always[now]]
+
+    def sample(self, texts: list[np.ndarray], k: int, seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
+        """For each text up to k distinct segmentations: piece ids, log-probability, chance of being among the k.
+
+        The texts are drawn from together, but each depends on its own seed alone.
+        """
+        nodes = np.concatenate([*texts, np.empty(0, np.int64)])
+        stops = np.cumsum([len(t) for t in texts]).tolist()
+        first, always = self.first[nodes], np.append(self.always[nodes], True)
         starts = np.flatnonzero(always[:-1])
-        rng = np.random.Generator(np.random.Philox(seed & (2**64 - 1)))
-        taken: list[tuple[np.ndarray, float]] = []
-        bound = -math.inf
+        rngs = [np.random.Generator(np.random.Philox(seed & (2**64 - 1))) for seed in seeds]
+        taken: list[list[tuple[np.ndarray, float]]] = [[] for _ in texts]
         # Entries: noisy maximum (negated), number, place where the free part starts, edges before it, edges ruled out there.
-        queue = [(math.log(rng.exponential()), 0, 0, np.empty(0, np.int64), ())]
-        number = 0
-        while queue:
-            value, _, place, chosen, barred = heapq.heappop(queue)
-            if len(taken) == k:
-                bound = -value
-                break
-            # The stretches between places that every path meets are independent, so all are walked at once.
-            edges = np.full(len(nodes) - place, -1)
-            now = np.append(place, starts[starts.searchsorted(place, "right"):])
-            while len(now):
-                drawn, even = first[now], rng.random(len(now))
-                more = np.flatnonzero(even >= self.upto[drawn])
-                while len(more):
-                    drawn[more] += 1
-                    more = more[even[more] >= self.upto[drawn[more]]]
-                if barred and now[0] == place:
-                    chances = np.exp(self.log_prob[first[place]:first[place] + count[place]])
+        queues = [[(math.log(rng.exponential()), 0, stop - len(t), np.empty(0, np.int64), ())] if len(t) else [] for t, stop, rng in zip(texts, stops, rngs)]
+        even, number = np.empty(len(nodes)), 0
+        for draw in range(k):
+            edges, free = np.full(len(nodes), -1), np.zeros(len(nodes), bool)
+            drawing, begun = [], []
+            for n, queue in enumerate(queues):
+                if not queue:
+                    continue
+                value, _, place, chosen, barred = heapq.heappop(queue)
+                rngs[n].random(out=even[place:stops[n]])
+                free[place + 1:stops[n]] = True
+                chances, then = None, place
+                if barred:
+                    chances = np.exp(self.log_prob[first[place]:self.first[nodes[place] + 1]])
                     chances[[b - first[place] for b in barred]] = 0
                     ends = chances.cumsum()
-                    drawn[0] = first[place] + ends.searchsorted(rng.random() * ends[-1], "right")
-                edges[now - place] = drawn
-                now = now + self.length[drawn]
-                now = now[~always[now]]
-            free, met = len(chosen), np.flatnonzero(edges >= 0)
-            choice = np.concatenate((chosen, edges[met]))
-            before = np.concatenate(([0.0], np.cumsum(self.log_prob[choice])))
-            taken.append((choice, float(before[-1])))
-            # What is left: equal up to a place, and another edge there.
-            left = self.rest[choice[free:]]
-            if barred:
-                chances[choice[free] - first[place]] = 0
-                left[0] = chances.sum()
-            with np.errstate(divide="ignore"):
-                noisy = before[free:-1] + np.log(left / rng.standard_exponential(len(left)))
-            room = k + 1 - len(taken)
-            best = np.argpartition(-noisy, room - 1)[:room] if len(noisy) > room else np.arange(len(noisy))
-            for j in best.tolist():
-                if noisy[j] > -np.inf:
-                    number += 1
-                    # Gumbel noise, given that it stays below the set's maximum.
-                    capped = float(np.logaddexp(value, -noisy[j]))
-                    heapq.heappush(queue, (capped, number, place + int(met[j]), choice[:free + j], (*(barred if j == 0 else ()), int(choice[free + j]))))
-        return [(self._pieces(choice), log_prob, 1.0 if bound == -math.inf else float(-np.expm1(-np.exp(min(log_prob - bound, 700.0)))))
-                for choice, log_prob in taken]
+                    edges[place] = first[place] + ends.searchsorted(even[place] * ends[-1], "right")
+                    then = place + int(self.length[edges[place]])
+                if not (barred and always[then]):
+                    begun.append(then)
+                drawing.append((n, value, place, chosen, barred, chances))
+            # The stretches between places that every path meets are independent, so all are walked at once.
+            self._walk(first, always, np.concatenate((np.array(begun, np.int64), starts[free[starts]])), even, edges)
+            for n, value, place, chosen, barred, chances in drawing:
+                met = np.flatnonzero(edges[place:stops[n]] >= 0)
+                fixed, choice = len(chosen), np.concatenate((chosen, edges[place:stops[n]][met]))
+                before = np.concatenate(([0.0], np.cumsum(self.log_prob[choice])))
+                taken[n].append((choice, float(before[-1])))
+                # What is left: equal up to a place, and another edge there.
+                left = self.rest[choice[fixed:]]
+                if barred:
+                    chances[choice[fixed] - first[place]] = 0
+                    left[0] = chances.sum()
+                with np.errstate(divide="ignore"):
+                    noisy = before[fixed:-1] + np.log(left / rngs[n].standard_exponential(len(left)))
+                room = k - draw
+                best = np.argpartition(-noisy, room - 1)[:room] if len(noisy) > room else np.arange(len(noisy))
+                for j in best.tolist():
+                    if noisy[j] > -np.inf:
+                        number += 1
+                        # Gumbel noise, given that it stays below the set's maximum.
+                        capped = float(np.logaddexp(value, -noisy[j]))
+                        heapq.heappush(queues[n], (capped, number, place + int(met[j]), choice[:fixed + j], (*(barred if j == 0 else ()), int(choice[fixed + j]))))
+        found = []
+        for own, queue in zip(taken, queues):
+            bound = -queue[0][0] if queue else -math.inf
+            found.append([(self._pieces(choice), log_prob, 1.0 if bound == -math.inf else float(-np.expm1(-np.exp(min(log_prob - bound, 700.0)))))
+                          for choice, log_prob in own] or [(np.empty(0, np.int32), 0.0, 1.0)])
+        return found
 
     def _pieces(self, edges: np.ndarray) -> np.ndarray:
         pieces = self.piece[edges]
@@ -251,8 +323,8 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, id_col: s
                 part = batch.slice(i, 256)
                 texts = [t or "" for t in part.column(2).to_pylist()]
                 rows, found, restored = [], [], []
-                for row, (text, nodes, key) in enumerate(zip(texts, known.lattices(texts), part.column(1).to_pylist())):
-                    for n, drawn in enumerate(known.sample(nodes, k, key), 1):
+                for row, (text, samples) in enumerate(zip(texts, known.sample(known.lattices(texts), k, part.column(1).to_pylist()))):
+                    for n, drawn in enumerate(samples, 1):
                         rows.append((row, n))
                         found.append(drawn)
                         restored.append(known.decode(drawn[0]) == text)

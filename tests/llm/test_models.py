@@ -89,7 +89,7 @@ def test_every_segmentation_can_be_drawn(text):
     segmenter = Segmenter(PIECES)
     expected = every_segmentation(segmenter, "▁" + text.replace(" ", "▁"))
     for seed in range(3):
-        drawn = segmenter.sample(segmenter.lattices([text])[0], len(expected) + 1, seed)
+        drawn = segmenter.sample(segmenter.lattices([text]), len(expected) + 1, [seed])[0]
         assert len(drawn) == len(expected)
         assert {tuple(p.tolist()): x for p, x, _ in drawn} == pytest.approx(expected)
         assert all(inclusion == 1 for _, _, inclusion in drawn)
@@ -101,7 +101,7 @@ def test_draws_without_replacement_follow_their_probabilities():
     assert sum(math.exp(x) for _, x in edges_at(segmenter, nodes[0]).values()) == pytest.approx(1)
     firsts, both = {}, {}
     for seed in range(4000):
-        drawn = segmenter.sample(nodes, 2, seed)
+        drawn = segmenter.sample([nodes], 2, [seed])[0]
         assert len({tuple(p) for p, _, _ in drawn}) == 2
         for table, some in ((firsts, drawn[:1]), (both, drawn)):
             for pieces, log_prob, inclusion in some:
