@@ -14,21 +14,19 @@ passage or around an edit, are compared string by string.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aqlake.llm.frames import settle, store
-from aqlake.llm.suffixes import GRAM, LENGTH, Hashes, anchors, neighbourhoods
+from aqlake.llm.suffixes import LENGTH, Hashes, anchors, neighbourhoods
 
-# Entries that begin alike and are compared within one task; more are compared by a shuffle of their strings.
-TASK_ENTRIES = 1000
+WIDTHS = (32, 4, 1)  # strings in the ranges that passages are compared by, one after another
 
 
 def _packed(texts: DataFrame) -> DataFrame:
@@ -96,57 +94,53 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the text around each place asked about; the anchor's own bytes are the key to compare by."""
+    """Cut the text around each place asked about."""
     unpack = zstandard.ZstdDecompressor()
     for batch in batches:
         rows = []
         for key, packed, asked in zip(*(batch.column(i).to_pylist() for i in range(3))):
             text = unpack.decompress(packed)
-            for ask in asked:
-                place, kinds = ask["place"], ask["kinds"]
+            for place in asked:
                 first, anchor, last = place >> 16, (place >> 8) & 255, place & 255
-                rows.append((text[first + anchor:first + anchor + GRAM], kinds, key, first, text[first:first + last + LENGTH]))
-        yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(zip(*rows) if rows else [()] * 5, (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                                         ["gram", "kinds", "key", "first", "text"])
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare passages of equal grams, which follow one another, by all their strings."""
-    def spans(group: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int]]:
-        if len(group) < 2:
-            return []
-        seen = Counter(text[i:i + LENGTH] for _, _, text in group for i in range(len(text) - LENGTH + 1))
-        found = []
-        for key, first, text in group:
-            hits = [i for i in range(len(text) - LENGTH + 1) if seen[text[i:i + LENGTH]] > 1]
-            if hits:
-                found.append((key, first + hits[0], first + hits[-1] + LENGTH))
-        return found
-
-    gram, group = None, []
-    for batch in batches:
-        out = []
-        for now, key, first, text in zip(*(batch.column(i).to_pylist() for i in range(4))):
-            if now != gram:
-                out += spans(group)
-                gram, group = now, []
-            group.append((key, first, text))
-        yield _span_batch(out)
-    yield _span_batch(spans(group))
-
-
-def _span_batch(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in (zip(*rows) if rows else [()] * 3)], ["key", "start", "stop"])
-
-
-def _compare_many(passages: DataFrame) -> DataFrame:
-    """The same for grams with very many passages: the strings themselves are counted over the cluster."""
-    strings = passages.select("key", "first", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.octet_length("text") - LENGTH + 1),
-        lambda i: F.struct(F.xxhash64(F.substring("text", i, F.lit(LENGTH))).alias("a"), F.xxhash64(F.lit(1), F.substring("text", i, F.lit(LENGTH))).alias("b")))).alias("at", "string"))
-    strings = strings.select("key", "first", "at", "string.a", "string.b")
-    common = settle(strings.groupBy("a", "b").agg(F.count("*").alias("times")).where("times > 1").select("a", "b"))
-    return strings.join(common, ["a", "b"]).groupBy("key", "first").agg(F.min("at").alias("low"), F.max("at").alias("high")) \
+                rows.append((key, first, anchor, text[first:first + last + LENGTH]))
+        yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
+                                         ["key", "first", "anchor", "text"])
+
+
+def _digest(name: str, text: Column) -> list[Column]:
+    """Two 64-bit hashes of a text: together they tell texts apart."""
+    return [F.xxhash64(text).alias(f"{name}_a"), F.xxhash64(F.lit(1), text).alias(f"{name}_b")]
+
+
+def _compare(passages: DataFrame) -> DataFrame:
+    """Where the strings of each passage begin and end that another place has too: ``key, start, stop``.
+
+    A passage is a range of strings. Its range is cut into smaller ones at fixed distances
+    from the anchor. If the text of a whole range occurs twice, all its strings do. If the
+    bytes that all its strings have in common occur in no other text, none does. Only what
+    is still open is cut again, one for each different text, down to single strings.
+    Everything is counted over the cluster, however many passages share a string.
+    """
+    passages = store(passages.select("key", "first", "anchor", "text", *_digest("text", F.col("text"))))
+    kinds = store(passages.groupBy("text_a", "text_b").agg(F.count("*").alias("rows"), F.min("anchor").alias("anchor"), F.min("text").alias("text"))
+                  .withColumn("id", F.monotonically_increasing_id()))
+    texts = kinds.select("id", "anchor", "text")
+    ranges = kinds.select("id", "rows", F.lit(0).alias("low"), (F.octet_length("text") - LENGTH).alias("high"))
+    found = []
+    for width in WIDTHS:
+        number = lambda place: F.floor((F.col(place) - F.col("anchor")) / width).cast("int")
+        pieces = ranges.join(texts, "id").withColumn("number", F.explode(F.sequence(number("low"), number("high")))).withColumn("begin", F.col("number") * width + F.col("anchor")) \
+            .withColumn("low", F.greatest("low", "begin")).withColumn("high", F.least("high", F.col("begin") + width - 1))
+        pieces = store(pieces.select(
+            "id", "rows", "low", "high", *_digest("whole", F.substring("text", F.col("low") + 1, F.col("high") - F.col("low") + LENGTH)),
+            *_digest("shared", F.substring("text", F.col("begin") + width, F.lit(LENGTH - width + 1)))))
+        wholes = pieces.groupBy("whole_a", "whole_b", "shared_a", "shared_b").agg(F.sum("rows").alias("rows"), F.min(F.struct("id", "low", "high")).alias("one"))
+        found.append(pieces.select("id", "low", "high", "whole_a", "whole_b").join(wholes.where("rows > 1").select("whole_a", "whole_b"), ["whole_a", "whole_b"]).select("id", "low", "high"))
+        if width > 1:
+            alike = wholes.groupBy("shared_a", "shared_b").agg(F.count("*").alias("kinds")).where("kinds > 1").drop("kinds")
+            ranges = store(wholes.join(alike, ["shared_a", "shared_b"]).select("one.id", "rows", "one.low", "one.high"))
+    spans = _union(found).groupBy("id").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return passages.select("key", "first", "text_a", "text_b").join(kinds.select("id", "text_a", "text_b").join(spans, "id"), ["text_a", "text_b"]) \
         .select("key", (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + LENGTH).alias("stop"))
 
 
@@ -192,16 +186,13 @@ def remove_repeats(docs: DataFrame, batches: int = 2, id_col: str = "doc_id", te
     asks = (F.col("kinds") > 1) & ((F.col("rows") == 1) | (F.col("key") == F.col("first")))
     matched = _entries(texts.select("key", "text")).join(alike, ["core", "whole"]).groupBy("key").agg(
         F.collect_list(F.when(F.col("rows") > 1, F.col("place"))).alias("places"),
-        F.collect_list(F.when(asks, F.struct("place", "kinds"))).alias("asked"))
+        F.collect_list(F.when(asks, F.col("place"))).alias("asked"))
     matched = store(matched)
 
     packed = _packed(texts.select("key", "text"))
     passages = packed.join(matched.where(F.size("asked") > 0).select("key", "asked"), "key").select("key", "packed", "asked") \
-        .mapInArrow(_passages, "gram binary, kinds long, key long, first long, text binary")
-    passages = store(passages)
-    few = passages.where(F.col("kinds") <= TASK_ENTRIES).select("gram", "key", "first", "text").repartition("gram").sortWithinPartitions("gram") \
-        .mapInArrow(_compare, "key long, start long, stop long")
-    spans = few.unionByName(_compare_many(passages.where(F.col("kinds") > TASK_ENTRIES)))
+        .mapInArrow(_passages, "key long, first long, anchor int, text binary")
+    spans = _compare(passages)
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     marks = store(matched.select("key", "places").join(spans, "key", "left"))

@@ -11,7 +11,6 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from aqlake.llm import repeats
 from aqlake.llm.components import connected_components
 from aqlake.llm.exact_copies import exact_copies
 from aqlake.llm.fingerprints import close_fingerprints, fingerprint, near_copies
@@ -131,9 +130,8 @@ def without_repeats(texts):
         yield len(text), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
-@pytest.mark.parametrize(("batches", "in_task"), [(1, 1000), (3, 1000), (4, 1)])
-def test_repeated_passages(spark, texts, batches, in_task, monkeypatch):
-    monkeypatch.setattr(repeats, "TASK_ENTRIES", in_task)
+@pytest.mark.parametrize("batches", [1, 3, 4])
+def test_repeated_passages(spark, texts, batches):
     found = {r["doc_id"]: tuple(r)[1:4] + (bytes(r["kept"]),) for r in remove_repeats(table(spark, texts), batches).collect()}
     assert [found[i] for i in range(len(texts))] == list(without_repeats(texts))
 
