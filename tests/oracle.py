@@ -27,8 +27,8 @@ def with_inputs(sql: str) -> str:
     body = sql.strip()
     if body.upper().startswith("WITH "):
         body = body[5:]
-        return f"WITH {CLEAN_READINGS_SQL},\n{RESOLVED_STATIONS_SQL},\n{body}"
-    return f"WITH {CLEAN_READINGS_SQL},\n{RESOLVED_STATIONS_SQL}\n{body}"
+        return f"WITH RECURSIVE {CLEAN_READINGS_SQL},\n{RESOLVED_STATIONS_SQL},\n{body}"
+    return f"WITH RECURSIVE {CLEAN_READINGS_SQL},\n{RESOLVED_STATIONS_SQL}\n{body}"
 
 
 def run_sql(data_dir: str, sql: str):

@@ -68,6 +68,10 @@ CASES = [
     ("loads", "load_relational", "LOAD_RELATIONAL_SQL"),
     ("loads", "load_timeseries", "LOAD_TIMESERIES_SQL"),
     ("loads", "merge_new_readings", "MERGE_NEW_READINGS_SQL"),
+    ("instrument_checks", "neighbour_check", "NEIGHBOUR_CHECK_SQL"),
+    ("instrument_checks", "reference_monitor_pairs", "REFERENCE_MONITOR_PAIRS_SQL"),
+    ("regional", "regional_episodes", "REGIONAL_EPISODES_SQL"),
+    ("regional", "no2_map", "NO2_MAP_SQL"),
 ]
 
 
