@@ -52,8 +52,7 @@ def sample_bucket(ts: Column | str, interval: str) -> Column:
     """Start of the bucket holding ts for an interval such as '1M', '6h' or '15m'.
 
     One calendar unit (1y, 1M, 1w, 1d, 1h) truncates to that unit; other
-    multiples are fixed widths counted from 1970-01-01 UTC (months and years
-    only come as single calendar units).
+    multiples are counted from 1970-01-01 UTC, months and years by the calendar.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
     count, unit = int(interval[:-1]), interval[-1]
@@ -62,7 +61,9 @@ def sample_bucket(ts: Column | str, interval: str) -> Column:
     if count == 1:
         return F.date_trunc(CALENDAR_UNITS[unit], c)
     if unit not in FIXED_SECONDS:
-        raise ValueError(f"{interval!r}: months and years only as single calendar units")
+        months = count * (12 if unit == "y" else 1)
+        passed = F.year(c) * 12 + F.month(c) - 1 - 1970 * 12
+        return F.add_months(F.lit("1970-01-01").cast("date"), (passed - F.pmod(passed, F.lit(months))).cast("int")).cast("timestamp")
     width = count * FIXED_SECONDS[unit]
     secs = F.unix_seconds(c)
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(width)))

@@ -26,18 +26,24 @@ MEASURE_FILE = T.StructType([T.StructField(name, T.StringType()) for name in ("m
 
 
 def import_files(spark: SparkSession, folder: str, readings: str, measures: str, stations: str, areas: str,
-                 boundaries: str) -> str:
+                 boundaries: str, station_columns: list[str] | None = None, area_columns: list[str] | None = None) -> str:
     """Write users' files as the tables of a data folder, replacing earlier ones; returns the folder.
 
     Readings and measures are CSV with a header. Stations (site_id, station_name, latitude,
-    longitude) and areas (constituency_id, constituency_name) are CSV without one. The
-    folder ``boundaries`` holds one GeoJSON file per area, named after it.
+    longitude) and areas (constituency_id, constituency_name) are CSV without one; files with
+    their columns in another order are read by naming these in that order. The folder
+    ``boundaries`` holds one GeoJSON file per area, named after it.
     """
+    def ordered(file: T.StructType, columns: list[str] | None) -> T.StructType:
+        if columns and sorted(columns) != sorted(file.names):
+            raise ValueError(f"expected the columns {file.names} in any order, not {columns}")
+        return T.StructType([file[c] for c in columns or file.names])
+
     imported = {
         schemas.RAW_READINGS: files.csv_scan(spark, readings, schemas.RAW_READINGS_SCHEMA),
         schemas.MEASURE_LIST: files.csv_scan(spark, measures, MEASURE_FILE, multi_line=True),
-        schemas.STATION_LIST: files.csv_scan_headerless(spark, stations, STATION_FILE, multi_line=True),
-        schemas.CONSTITUENCY_LIST: files.csv_scan_headerless(spark, areas, AREA_FILE, multi_line=True),
+        schemas.STATION_LIST: files.csv_scan_headerless(spark, stations, ordered(STATION_FILE, station_columns), multi_line=True),
+        schemas.CONSTITUENCY_LIST: files.csv_scan_headerless(spark, areas, ordered(AREA_FILE, area_columns), multi_line=True),
         schemas.BOUNDARY_FILES: files.read_text_files(spark, boundaries),
     }
     for name, rows in imported.items():
@@ -75,10 +81,10 @@ def station_reports(readings: DataFrame, stations: DataFrame, measures: DataFram
         "report", "station_name", "at_time", "measure", "unit", "value")
 
 
-def reports_from_files(spark: SparkSession, folder: str, **paths: str) -> DataFrame:
-    """Import users' files into ``folder``, load the four tables and answer the reports from them."""
+def reports_from_files(spark: SparkSession, folder: str, **given: str | list[str]) -> DataFrame:
+    """Import users' files (see :func:`import_files`) into ``folder``, load the four tables and answer the reports from them."""
     ensure_utc(spark)
-    import_files(spark, folder, **paths)
+    import_files(spark, folder, **given)
     loads.load_relational(spark, folder)
     stored = loads.loaded_tables(spark, folder)
     return station_reports(stored["readings"], stored["stations"], stored["measures"])

@@ -71,8 +71,11 @@ _MEASURE_CASTS = ",\n           ".join(
               "nvpm2_5", "pm2_5", "vpm2_5", "co", "rh", "pressure", "so2")
 )
 
-CLEAN_READINGS_SQL = f"""
-clean_readings AS (
+
+def clean_readings_sql(name: str, export: str) -> str:
+    """The cleaned rows of an export table, as a named expression."""
+    return f"""
+{name} AS (
     SELECT * EXCLUDE (copy_no) FROM (
         SELECT object_id2 AS reading_id, site_id,
            CAST(date_trunc('second', timezone('UTC', try_strptime(date_time,
@@ -80,11 +83,14 @@ clean_readings AS (
                  '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S.%f%z']))) AS TIMESTAMP) AS date_time,
            {_MEASURE_CASTS},
            row_number() OVER (PARTITION BY object_id2) AS copy_no
-        FROM raw_readings WHERE site_id IS NOT NULL) r
+        FROM {export} WHERE site_id IS NOT NULL) r
     WHERE copy_no = 1
       AND date_time BETWEEN TIMESTAMP '2015-01-01 00:00:00' AND TIMESTAMP '2023-10-22 00:00:00'
 )"""
 
+
+CLEAN_READINGS_SQL = clean_readings_sql("clean_readings", "raw_readings")
+
 # Point in polygon by brute force: every station against every edge, crossing
 # decided by the x-intercept of the edge at the station's latitude.
 RESOLVED_STATIONS_SQL = """

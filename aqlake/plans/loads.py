@@ -18,7 +18,7 @@ from aqlake.plans import inputs
 from aqlake.plans.quality import constraint_violations
 from aqlake.session import dataset_tag, ensure_utc, job_folder
 from aqlake.sources import catalog, files, tables
-from aqlake.sources.storage import merge_changes, merged_rows
+from aqlake.sources.storage import merge_changes, merged_rows, signature
 
 TABLE_ORDER = ["constituencies", "stations", "measures", "readings"]
 
@@ -98,6 +98,16 @@ def loaded_tables(spark: SparkSession, data_dir: str, root: str | None = None) -
     return {name: catalog.table_scan(spark, f"{db}.{name}") for name in TABLE_ORDER}
 
 
+def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four loaded tables, loaded first only if the folder's files have changed since the last load."""
+    slot = catalog.current_slot(spark, job_folder(spark, data_dir, "relational"), TABLE_ORDER[-1])
+    names = (schemas.RAW_READINGS, schemas.MEASURE_LIST, *inputs.STATION_INPUTS)
+    changed = max(time or 0 for _, _, time in signature(spark, [tables.table_path(data_dir, name) for name in names]))
+    if slot is None or signature(spark, [f"{slot}/{TABLE_ORDER[-1]}/_SUCCESS"])[0][2] <= changed:
+        load_relational(spark, data_dir)
+    return loaded_tables(spark, data_dir)
+
+
 def load_timeseries(spark: SparkSession, data_dir: str, root: str | None = None,
                     partitions: int | None = None) -> DataFrame:
     """Drop and recreate the four tables, readings stored in time order.
@@ -122,8 +132,10 @@ def load_timeseries(spark: SparkSession, data_dir: str, root: str | None = None,
 
 
 def store_readings_by_month(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write clean readings partitioned by UTC year and month; a rerun replaces
-    exactly the partitions it writes. Returns (year, month, rows) per partition.
+    """Write clean readings partitioned by UTC year and month. Returns (year, month, rows) per partition.
+
+    A rerun replaces the folder's contents, so months that a corrected export no longer has
+    go as well. After a failed run the folder is incomplete until the next one.
 
     Rows are range-partitioned on time before the write: every task covers a
     contiguous, evenly sized stretch of time (a busy month is split over
@@ -135,15 +147,15 @@ def store_readings_by_month(spark: SparkSession, data_dir: str, folder: str | No
     staged = clean.withColumn("year", F.year("date_time")).withColumn("month", F.month("date_time"))
     staged.repartitionByRange("date_time", "reading_id").sortWithinPartitions("date_time") \
         .write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(folder)
+        .option("partitionOverwriteMode", "static").partitionBy("year", "month").parquet(folder)
     stored = spark.read.parquet(folder)
     return stored.groupBy(F.col("year").cast("int").alias("year"),
                           F.col("month").cast("int").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
-    """Merge cleaned readings into a readings table keyed by reading_id."""
-    merge_changes(spark, table, batch, ["reading_id"])
+    """Merge cleaned readings into a readings table keyed by reading_id. Only rows that are new or differ are stored."""
+    merge_changes(spark, table, batch.select(*schemas.READINGS_SCHEMA.names).subtract(merged_readings(spark, table)), ["reading_id"])
 
 
 def merged_readings(spark: SparkSession, table: str) -> DataFrame:

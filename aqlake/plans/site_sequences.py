@@ -61,16 +61,6 @@ def gaps_between(hours: DataFrame, min_hours: int) -> DataFrame:
     ).where(F.col("missing_hours") >= min_hours)
 
 
-def open_gaps(hours: DataFrame, min_hours: int) -> DataFrame:
-    """Sites silent for at least ``min_hours`` before the latest hour that any site reported."""
-    now = hours.agg(F.max("h")).scalar()
-    last = hours.groupBy("site_id").agg(F.max("h").alias("h"))
-    missing = ((F.unix_seconds(now) - F.unix_seconds("h")) / HOUR - 1).cast("long")
-    return last.select("site_id", (F.col("h") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
-                       F.lit(None).cast("timestamp").alias("gap_end"), missing.alias("missing_hours")) \
-        .where(F.col("missing_hours") >= min_hours)
-
-
 def reporting_gaps(spark: SparkSession, data_dir: str, min_hours: int = 24) -> DataFrame:
     """Stretches of at least ``min_hours`` clock hours in which a site sent nothing."""
     return gaps_between(_reported_hours(spark, data_dir), min_hours)

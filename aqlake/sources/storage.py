@@ -5,8 +5,8 @@ data set. A version counts as committed once Spark has written its ``_SUCCESS``
 which happens only after every task has committed. Readers pass over versions without
 it, so a write that fails part way leaves the table exactly as before.
 
-Large tables keep only changes in a version: :func:`merge_changes` adds the rows that are
-new or differ, and :func:`merged_rows` reads the newest row of each key. Now and then the
+Large tables keep only changes in a version: :func:`merge_changes` adds the rows that it is
+given, and :func:`merged_rows` reads the newest row of each key. Now and then the
 merged table is written out as ``whole=N``, and readers start from there. Nothing reads
 the versions up to N any more, so the storage's own retention rules may remove them.
 """
@@ -61,16 +61,25 @@ def next_version_path(spark: SparkSession, folder: str) -> str:
     return f"{folder}/v={max((n for n, *_ in _versions(spark, folder)), default=0) + 1:06d}"
 
 
-def _current_versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the versions that count, oldest first."""
+    return [n for n, _, done in _versions(spark, table) if done]
+
+
+def _current_versions(spark: SparkSession, table: str, among: list[int] | None = None) -> list[tuple[int, str]]:
     """Number and path of the last whole version and of the changes since."""
-    committed = [(n, kind) for n, kind, done in _versions(spark, table) if done]
+    committed = [(n, kind) for n, kind, done in _versions(spark, table) if done and (among is None or n in among)]
     start = max((n for n, kind in committed if kind == "whole"), default=0)
     return [(n, f"{table}/{kind}={n:06d}") for n, kind in committed if n > start or (n == start and kind == "whole")]
 
 
-def merged_rows(spark: SparkSession, table: str, schema: T.StructType | str, keys: list[str]) -> DataFrame:
-    """The table's rows: of each key, the one merged last. A new table has none."""
-    paths = [path for _, path in _current_versions(spark, table)]
+def merged_rows(spark: SparkSession, table: str, schema: T.StructType | str, keys: list[str], among: list[int] | None = None) -> DataFrame:
+    """The table's rows: of each key, the one merged last. A new table has none.
+
+    With ``among``, only versions of these numbers count, such as those that another table
+    written together with this one has committed.
+    """
+    paths = [path for _, path in _current_versions(spark, table, among)]
     if not paths:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).parquet(*paths)
@@ -94,6 +103,11 @@ def merge_changes(spark: SparkSession, table: str, rows: DataFrame, keys: list[s
         merged_rows(spark, table, rows.schema, keys).write.parquet(f"{table}/whole={current[-1][0]:06d}")
 
 
+def replace_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Put rows in place of all that a table holds; readers see the old ones until the write commits."""
+    rows.write.parquet(next_version_path(spark, table).replace("/v=", "/whole="))
+
+
 def signature(spark: SparkSession, paths: list[str]) -> tuple:
     """(path, size, modification time) of every file under the paths; changes when data changes."""
     out = []

@@ -9,7 +9,7 @@ import duckdb
 from aqlake.plans.inputs import CLEAN_READINGS_SQL, RESOLVED_STATIONS_SQL
 
 TABLES = ["raw_readings", "station_list", "station_versions", "constituency_list",
-          "boundary_files", "measure_list"]
+          "boundary_files", "measure_list", "later_readings"]
 
 
 def duck(data_dir: str):

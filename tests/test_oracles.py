@@ -72,6 +72,8 @@ CASES = [
     ("instrument_checks", "reference_monitor_pairs", "REFERENCE_MONITOR_PAIRS_SQL"),
     ("regional", "regional_episodes", "REGIONAL_EPISODES_SQL"),
     ("regional", "no2_map", "NO2_MAP_SQL"),
+    ("charts", "station_chart_series", "STATION_CHART_SERIES_SQL"),
+    ("revisions", "revised_monthly_means", "REVISED_MONTHLY_MEANS_SQL"),
 ]
 
 
