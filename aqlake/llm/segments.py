@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 WORDS = re.compile(" ( *[^ ]+| *$)")
-KNOWN_NODES = 2**21  # a worker that remembers more, some 150 MB, keeps only words that came back
+KNOWN_NODES = 2**19  # a worker that remembers more, some 40 MB, keeps only words that came back
+TEXTS_AT_ONCE = 64
 SLOTS, SPREAD = 2**18, 0x1E3779B97F4A7C15  # of the table of steps, for vocabularies of up to some 100,000 pieces at full speed
 SKEW = 10.0  # added to merge ranks, so that the first pieces don't outweigh all others
 
@@ -66,7 +67,7 @@ class Segmenter:
         raw = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else p.replace(SPACE, " ").encode()
                for i, p in enumerate(pieces)]
         self.raw, self.raw_start = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
-        self._forget()
+        self.forget()
 
     def _hash(self, steps: np.ndarray, reached: np.ndarray) -> None:
         """A table of steps in the tree; a step whose slot is taken goes to the next free one."""
@@ -90,7 +91,7 @@ class Segmenter:
             further = further[(there != wanted[further]) & (there >= 0)]
         return np.where(self.steps[slot] == wanted, self.reached[slot], -1).astype(np.int64)
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.words: dict[str, int] = {}  # each word's first node
         self.nodes = self.edges = 0
         # By node: its first edge, whether every path meets it, and whether the word that begins there came back.
@@ -128,7 +129,7 @@ class Segmenter:
         edges = np.repeat(self.first[nodes] - after + counts, counts) + np.arange(counts.sum())
         by_node = {"always": self.always[nodes], "again": np.zeros(len(nodes), bool)}
         by_edge = {name: getattr(self, name)[edges] for name in ("piece", "length", "log_prob", "rest", "upto")}
-        self._forget()
+        self.forget()
         self._add(after, by_node, by_edge)
         self.words = dict(zip([word for word, _ in kept], (ends - sizes).tolist()))
 
@@ -319,8 +320,8 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, id_col: s
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = segmenter(model_file)
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                part = batch.slice(i, 256)
+            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
                 texts = [t or "" for t in part.column(2).to_pylist()]
                 rows, found, restored = [], [], []
                 for row, (text, samples) in enumerate(zip(texts, known.sample(known.lattices(texts), k, part.column(1).to_pylist()))):
@@ -334,6 +335,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, id_col: s
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([p for p, _, _ in found]).astype(np.int32))),
                     pa.array([x for _, x, _ in found], pa.float64()), pa.array([x for _, _, x in found], pa.float64()), pa.array(restored)],
                     ["doc_id", "sample", "pieces", "log_prob", "inclusion", "restored"])
+        known.forget()  # the worker process stays for later jobs, which need the memory
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(id_col), F.lit(seed)).alias("key"), F.col(text_col).alias("text")) \
