@@ -111,11 +111,13 @@ def token_totals(spark: SparkSession, store: str) -> DataFrame:
 def follow_documents(docs: DataFrame, store: str, rank_file: str, version: str, batch: str) -> DataFrame:
     """Bring a store in line with a documents table (``doc_id, source, lang, text``) and return its totals.
 
-    Only texts that are new or have changed since the last batch are tokenized; documents
-    that have gone are deleted.
+    ``batch`` names the table's state. Nothing is done if the last batch left the store in
+    that state; a state that comes back after others is applied again. Only texts that are
+    new or have changed since the last batch are tokenized; documents that have gone are deleted.
     """
     spark = docs.sparkSession
-    if batch not in {name for _, name in _committed(spark, store)}:
+    last, name = (_committed(spark, store) or [(0, "")])[-1]
+    if name != f"{last}.{batch}":
         now = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "source", "lang", F.xxhash64(F.coalesce("text", F.lit(""))).alias("content"), "text")
         before = _ledger(spark, store, version).select(F.col("doc_id").alias("old_id"), F.col("content").alias("old"), F.col("source").alias("old_source"),
                                                       F.col("lang").alias("old_lang"), F.col("tokens").alias("old_tokens"))
@@ -129,5 +131,5 @@ def follow_documents(docs: DataFrame, store: str, rank_file: str, version: str,
                 .unionByName(moved.select("doc_id", "source", "lang", "content", F.col("old_tokens").alias("tokens"))) \
                 .unionByName(before.join(now.select("doc_id"), F.col("doc_id").eqNullSafe(F.col("old_id")), "left_anti").select(
                     F.col("old_id").alias("doc_id"), F.col("old_source").alias("source"), F.col("old_lang").alias("lang"), F.lit(None).cast("long").alias("content"), F.lit(None).cast("long").alias("tokens")))
-        commit_batch(spark, store, batch, counts, version)
+        commit_batch(spark, store, f"{last + 1}.{batch}", counts, version)
     return token_totals(spark, store)

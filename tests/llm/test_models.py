@@ -191,3 +191,7 @@ def test_token_totals_follow_a_table(spark, scratch_dir):
     assert found == {("a", "en", 2, 3), ("b", "en", 1, 1)}
     found = {(r["source"], r["lang"], r["documents"], r["tokens"]) for r in follow_documents(after, scratch_dir, ranks, "v", "2").collect()}
     assert found == {("a", "en", 1, 2), ("c", "en", 1, 0), ("b", None, 1, 1)}
+    # The first state comes back, as when old files are restored; looking twice changes nothing.
+    for _ in range(2):
+        found = {(r["source"], r["lang"], r["documents"], r["tokens"]) for r in follow_documents(before, scratch_dir, ranks, "v", "1").collect()}
+        assert found == {("a", "en", 2, 3), ("b", "en", 1, 1)}
