@@ -1,15 +1,14 @@
-"""Remove long passages that occur more than once, with a logarithmic family of suffix arrays.
+"""Remove long passages that occur more than once, with a logarithmic family of suffix indexes.
 
-A batch of documents gets a suffix array: its anchored suffixes (see
-:mod:`aqlake.llm.suffixes`), in the order of their fingerprints, with equal ones as one
-entry. The index is a family of such arrays, each twice as large as the next. A new
-batch adds a small one, and as long as two have the same size they merge, so that an
-entry is rewritten once for each doubling of the corpus and not once for each batch.
-Scanning the arrays together shows which suffixes begin alike.
+A batch of documents gets an index of its anchored suffixes (see
+:mod:`aqlake.llm.suffixes`) by hash, with equal ones as one entry. The family's levels are
+each twice as large as the next. A new batch adds a small one, and as long as two have the
+same size they merge, so that an entry is rewritten once for each doubling of the corpus
+and not once for each batch. Grouping the levels together shows which suffixes begin alike.
 
 An entry covers all strings of LENGTH bytes around one anchor. If a whole entry occurs
 twice, so do all its strings. Entries that only begin alike, at the edges of a shared
-passage or around an edit, are compared string by string.
+passage or around an edit, are compared by ever smaller ranges of their strings.
 """
 
 from __future__ import annotations
