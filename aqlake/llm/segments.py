@@ -3,9 +3,10 @@
 A text's lattice has a node at every character and an edge for every piece of the
 vocabulary that is spelled there; each path is a segmentation. A path's probability is
 the product of its pieces' weights, divided by the sum of that over all paths.
-Words that no piece connects have lattices of their own, which are built for many new
-words at a time and remembered. When the memory for them is full, words that have occurred
-only once since the last time make room.
+Words that no piece connects, and marks that no piece connects with the word before them,
+have lattices of their own, which are built for many new ones at a time and remembered.
+When the memory for them is full, words that have occurred only once since the last time
+make room.
 
 ``k`` distinct segmentations are drawn without replacement by perturbing all
 segmentations' log-probabilities with Gumbel noise and taking the ``k`` largest. They
@@ -21,6 +22,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-WORDS = re.compile(" ( *[^ ]+| *$)")
-KNOWN_NODES = 2**19  # a worker that remembers more, some 40 MB, keeps only words that came back
+KNOWN_NODES = 2**20  # a worker that remembers more, some 80 MB, keeps only words that came back
 TEXTS_AT_ONCE = 64
 SLOTS, SPREAD = 2**18, 0x1E3779B97F4A7C15  # of the table of steps, for vocabularies of up to some 100,000 pieces at full speed
 SKEW = 10.0  # added to merge ranks, so that the first pieces don't outweigh all others
@@ -56,7 +57,7 @@ class Segmenter:
         self.rarest = -math.log(SKEW + size)
         self.weight = np.full(size, self.rarest)
         self.weight[plain] = [-math.log(SKEW + min(-self.model.get_score(i), size)) for i in plain]
-        self.by_word = not any(SPACE in pieces[i].lstrip(SPACE) for i in plain)
+        self.apart = self._apart([pieces[i] for i in plain])
         # The vocabulary as a tree: a state for every beginning of a piece, with the piece's id if it is whole.
         begun = {text: n for n, text in enumerate(sorted({pieces[i][:n] for i in plain for n in range(len(pieces[i]) + 1)}))}
         steps = sorted((begun[text[:-1]] << 21 | ord(text[-1]), n) for text, n in begun.items() if text)
@@ -69,6 +70,17 @@ class Segmenter:
         self.raw, self.raw_start = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
         self.forget()
 
+    @staticmethod
+    def _apart(pieces: list[str]) -> re.Pattern:
+        """Matches the parts of a text, one after another, that no piece connects."""
+        if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
+            return re.compile("(?s:.+)")
+        inner = [piece.lstrip(SPACE) for piece in pieces]
+        after = "".join(sorted({mark for piece in inner for mark in re.findall(r"(?<=\w)\W", piece)}))
+        before = "".join(sorted({mark for piece in inner for mark in re.findall(r"\W(?=\w)", piece)}))
+        word = rf"\w+(?:[{re.escape(after)}][^ ]*)?" if after else r"\w+"
+        return re.compile(rf" *(?:{word}|[^ \w]*[^ \w{re.escape(before)}](?![^ \w])|[^ \w]+[^ ]*)| +")
+
     def _hash(self, steps: np.ndarray, reached: np.ndarray) -> None:
         """A table of steps in the tree; a step whose slot is taken goes to the next free one."""
         self.steps, self.reached = np.full(SLOTS + len(steps), -1, np.int64), np.full(SLOTS + len(steps), -1, np.int32)
@@ -94,15 +106,16 @@ class Segmenter:
     def forget(self) -> None:
         self.words: dict[str, int] = {}  # each word's first node
         self.nodes = self.edges = 0
-        # By node: its first edge, whether every path meets it, and whether the word that begins there came back.
-        self.first, self.always, self.again = np.zeros(1, np.int64), np.empty(0, bool), np.empty(0, bool)
+        # By node: its first edge, how many it has, whether every path meets it, and whether the word that begins there came back.
+        self.first, self.count, self.always, self.again = np.empty(0, np.int64), np.empty(0, np.int16), np.empty(0, bool), np.empty(0, bool)
         # By edge: piece, characters, log-probability at its node, and the probability of the node's other edges and of those up to it.
         self.piece, self.length = np.empty(0, np.int32), np.empty(0, np.int16)
         self.log_prob, self.rest, self.upto = np.empty(0), np.empty(0, np.float32), np.empty(0, np.float32)
 
-    def _add(self, first: np.ndarray, by_node: dict[str, np.ndarray], by_edge: dict[str, np.ndarray]) -> None:
-        """Append nodes and edges; ``first`` has the first edge after each node."""
-        for used, more, columns in ((self.nodes, len(first), by_node), (self.edges, len(by_edge["piece"]), by_edge)):
+    def _add(self, by_node: dict[str, np.ndarray], by_edge: dict[str, np.ndarray]) -> None:
+        """Append nodes and edges."""
+        nodes, edges = len(by_node["first"]), len(by_edge["piece"])
+        for used, more, columns in ((self.nodes, nodes, by_node), (self.edges, edges, by_edge)):
             for name, values in columns.items():
                 held = getattr(self, name)
                 if used + more > len(held):  # pages that are not written to take no memory
@@ -110,31 +123,28 @@ class Segmenter:
                     held[:used] = old[:used]
                     setattr(self, name, held)
                 held[used:used + more] = values
-        if self.nodes + len(first) >= len(self.first):
-            self.first = np.append(self.first[:self.nodes + 1], np.empty(max(KNOWN_NODES, 2 * len(first) + self.nodes), np.int64))
-        self.first[self.nodes + 1:self.nodes + 1 + len(first)] = self.edges + first
-        self.nodes, self.edges = self.nodes + len(first), self.edges + len(by_edge["piece"])
+        self.nodes, self.edges = self.nodes + nodes, self.edges + edges
 
     def _make_room(self) -> None:
         """Keep the words that came back, or none if they are too many."""
         kept = [(word, start) for word, start in self.words.items() if self.again[start]]
-        sizes = np.array([len(word) + 2 for word, _ in kept], np.int64)
+        sizes = np.array([len(word) + 1 for word, _ in kept], np.int64)
         if sizes.sum() > KNOWN_NODES // 2:
             kept, sizes = [], sizes[:0]
         start = np.array([start for _, start in kept], np.int64)
         ends = np.cumsum(sizes)
         nodes = np.repeat(start - ends + sizes, sizes) + np.arange(sizes.sum())
-        counts = self.first[nodes + 1] - self.first[nodes]
-        after = np.cumsum(counts)
+        counts = self.count[nodes]
+        after = np.cumsum(counts, dtype=np.int64)
         edges = np.repeat(self.first[nodes] - after + counts, counts) + np.arange(counts.sum())
-        by_node = {"always": self.always[nodes], "again": np.zeros(len(nodes), bool)}
+        by_node = {"first": after - counts, "count": counts, "always": self.always[nodes], "again": np.zeros(len(nodes), bool)}
         by_edge = {name: getattr(self, name)[edges] for name in ("piece", "length", "log_prob", "rest", "upto")}
         self.forget()
-        self._add(after, by_node, by_edge)
+        self._add(by_node, by_edge)
         self.words = dict(zip([word for word, _ in kept], (ends - sizes).tolist()))
 
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every piece at every character: its place, length and id, by place and the longest first."""
+        """Every piece at every character: its place, length and id."""
         at, state, found = np.arange(len(text)), np.zeros(len(text), np.int64), []
         length = 0
         while len(at):
@@ -154,47 +164,144 @@ class Segmenter:
             going = at + length < len(text)
             at, state = at[going], state[going]
         place, lengths, piece = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(place * (length + 1) - lengths)
-        return place[order], lengths[order], piece[order]
+        return place, lengths, piece
 
     def _learn(self, words: list[str]) -> None:
-        """Add the lattices of new words, each with the space before it."""
+        """Add the lattices of new words, each with the spaces before it."""
         # No piece has a null character, so none reaches from one word into the next.
-        text = np.frombuffer("".join([SPACE + w.replace(" ", SPACE) + "\0" for w in words]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        text = np.frombuffer("\0".join([*words, ""]).replace(" ", SPACE).encode("utf-32-le"), np.uint32).astype(np.int64)
         place, length, piece = self._edges(text)
-        known, size = self.nodes, len(text)
-        self.words.update(zip(words, (known + np.cumsum([0, *(len(w) + 2 for w in words[:-1])])).tolist()))
-        inside = np.zeros(size + 1, np.int64)
-        np.add.at(inside, place + 1, 1)
-        np.add.at(inside, place + length, -1)
-        always = np.cumsum(inside) == 0
-        # Sum up the weights of all paths from each node to the next that every path meets, the nearest first.
+        size = len(text)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        self.words.update(zip(words, (self.nodes + np.cumsum(sizes) - sizes).tolist()))
+        always = np.cumsum(np.bincount(place + 1, minlength=size + 1) - np.bincount(place + length, minlength=size + 1)) == 0
+        # Nodes by the way to the next one that every path meets, the nearest first, and each one's edges, the longest first.
+        ends = np.flatnonzero(always)
+        far = np.repeat(ends[1:], np.diff(ends)) - np.arange(size)
+        order = np.argsort((far[place] * size + place) * (int(length.max()) + 1) - length)
+        place, length, piece = place[order], length[order], piece[order]
+        head = np.flatnonzero(np.diff(place, prepend=-1))
+        nodes, counts = place[head], np.diff(head, append=len(place))
+        # Sum up the weights of all paths from each node to that next one.
         weight = np.where(piece < self.size, self.weight[np.minimum(piece, self.size - 1)], self.rarest)
-        first = np.searchsorted(place, np.arange(size + 1))
+        ahead, onward = place + length, np.zeros(size + 1)
+        total, most = np.empty(size), np.empty(size)
+        levels = [0, *(np.flatnonzero(np.diff(far[nodes])) + 1).tolist(), size]
+        for a, b in zip(levels, levels[1:]):
+            begin, end = head[a], head[b] if b < size else len(place)
+            here, starts = weight[begin:end], head[a:b] - begin
+            here += onward[ahead[begin:end]]
+            most[a:b] = top = np.maximum.reduceat(here, starts)
+            total[a:b] = top + np.log(np.add.reduceat(np.exp(here - np.repeat(top, counts[a:b])), starts))
+            onward[nodes[a:b]] = np.where(always[nodes[a:b]], 0.0, total[a:b])
+        log_prob = weight - np.repeat(total, counts)
+        prob = np.exp(log_prob)
+        # What the likeliest edge leaves is not found by subtraction from one, which may leave nothing.
+        likeliest = weight == np.repeat(most, counts)
+        others = np.add.reduceat(np.where(likeliest, 0.0, prob), head)
+        if np.count_nonzero(likeliest) > size:
+            others += (np.add.reduceat(likeliest.astype(float), head) - 1) * np.exp(most - total)
+        sums = np.cumsum(prob)
+        upto = sums - np.repeat((sums - prob)[head], counts)
+        upto[head + counts - 1] = np.inf
+        first, count = np.empty(size, np.int64), np.empty(size, np.int64)
+        first[nodes], count[nodes] = self.edges + head, counts
+        self._add({"first": first, "count": count, "always": always[:-1], "again": np.zeros(size, bool)},
+                  {"piece": piece, "length": length, "log_prob": log_prob, "rest": np.where(likeliest, np.repeat(others, counts), 1 - prob), "upto": upto})
+
+    def lattices(self, texts: list[str]) -> list[np.ndarray]:
+        """For each whole text the node at every character, with the space that the encoder puts in front.
+
+        They are good until the next call, which may forget them.
+        """
+        if self.nodes > KNOWN_NODES:
+            self._make_room()
+        spaced = [" " + t.replace(SPACE, " ") if t else "" for t in texts]  # the encoder takes its own mark for a space
+        words = [self.apart.findall(t) for t in spaced]
+        flat = [word for own in words for word in own]
+        start, sizes = np.fromiter(map(self.words.get, flat, repeat(-1)), np.int64, len(flat)), np.fromiter(map(len, flat), np.int64, len(flat))
+        new = np.flatnonzero(start < 0)
+        self.again[start[start >= 0]] = True
+        if len(new):
+            lacking = [flat[i] for i in new.tolist()]
+            self._learn(list(dict.fromkeys(lacking)))
+            start[new] = [self.words[word] for word in lacking]
+        ends = np.cumsum(sizes)
+        nodes = np.repeat(start - ends + sizes, sizes) + np.arange(sizes.sum())
+        counts = self.count[nodes]
+        after = np.cumsum(counts, dtype=np.int64)
+        edges = np.repeat(self.first[nodes] - after + counts, counts) + np.arange(counts.sum())
+        by_node = {"first": after - counts, "count": counts, "always": self.always[nodes], "again": np.zeros(len(nodes), bool)}
+        by_edge = {name: getattr(self, name)[edges] for name in ("piece", "length", "log_prob", "rest", "upto")}
+        self.forget()
+        self._add(by_node, by_edge)
+        self.words = dict(zip([word for word, _ in kept], (ends - sizes).tolist()))
+
+    def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece at every character: its place, length and id."""
+        at, state, found = np.arange(len(text)), np.zeros(len(text), np.int64), []
+        length = 0
+        while len(at):
+            state = self._step(state << 21 | text[at + length])
+            going = state >= 0
+            length += 1
+            at, state = at[going], state[going]
+            piece = self.whole[state]
+            some = piece >= 0
+            found.append((at[some], np.full(np.count_nonzero(some), length), piece[some]))
+            if length == 1:  # characters that the vocabulary doesn't have are spelled in bytes
+                lacking = np.ones(len(text), bool)
+                lacking[found[0][0]] = False
+                lacking = np.flatnonzero(lacking)
+                codes = text[lacking]
+                found.append((lacking, np.ones(len(lacking), np.int64), np.where(codes < 128, self.bytes[codes & 127], self.size + codes)))
+            going = at + length < len(text)
+            at, state = at[going], state[going]
+        place, lengths, piece = (np.concatenate(x) for x in zip(*found))
+        return place, lengths, piece
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the lattices of new words, each with the spaces before it."""
+        # No piece has a null character, so none reaches from one word into the next.
+        text = np.frombuffer("\0".join([*words, ""]).replace(" ", SPACE).encode("utf-32-le"), np.uint32).astype(np.int64)
+        place, length, piece = self._edges(text)
+        size = len(text)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        self.words.update(zip(words, (self.nodes + np.cumsum(sizes) - sizes).tolist()))
+        always = np.cumsum(np.bincount(place + 1, minlength=size + 1) - np.bincount(place + length, minlength=size + 1)) == 0
+        # Nodes by the way to the next one that every path meets, the nearest first, and each one's edges, the longest first.
         ends = np.flatnonzero(always)
-        far = ends[ends.searchsorted(np.arange(size), "right")] - np.arange(size)
-        nodes = np.argsort(far, kind="stable")
-        total, most, others = np.zeros(size + 1), np.zeros(size), np.zeros(size)
-        for now in np.split(nodes, np.flatnonzero(np.diff(far[nodes])) + 1):
-            counts = first[now + 1] - first[now]
-            starts = np.cumsum(counts) - counts
-            edges = np.repeat(first[now] - starts, counts) + np.arange(counts.sum())
-            ahead = place[edges] + length[edges]
-            weight[edges] += np.where(always[ahead], 0.0, total[ahead])
-            top = np.maximum.reduceat(weight[edges], starts)
-            chances = np.exp(weight[edges] - np.repeat(top, counts))
-            total[now] = top + np.log(np.add.reduceat(chances, starts))
-            most[now] = top
-            # Not by subtraction from one, which may leave nothing of them.
-            others[now] = np.add.reduceat(np.where(chances == 1, 0.0, chances), starts) + np.add.reduceat((chances == 1).astype(float), starts) - 1
-        log_prob = weight - total[place]
+        far = np.repeat(ends[1:], np.diff(ends)) - np.arange(size)
+        order = np.argsort((far[place] * size + place) * (int(length.max()) + 1) - length)
+        place, length, piece = place[order], length[order], piece[order]
+        head = np.flatnonzero(np.diff(place, prepend=-1))
+        nodes, counts = place[head], np.diff(head, append=len(place))
+        # Sum up the weights of all paths from each node to that next one.
+        weight = np.where(piece < self.size, self.weight[np.minimum(piece, self.size - 1)], self.rarest)
+        ahead, onward = place + length, np.zeros(size + 1)
+        total, most = np.empty(size), np.empty(size)
+        levels = [0, *(np.flatnonzero(np.diff(far[nodes])) + 1).tolist(), size]
+        for a, b in zip(levels, levels[1:]):
+            begin, end = head[a], head[b] if b < size else len(place)
+            here, starts = weight[begin:end], head[a:b] - begin
+            here += onward[ahead[begin:end]]
+            most[a:b] = top = np.maximum.reduceat(here, starts)
+            total[a:b] = top + np.log(np.add.reduceat(np.exp(here - np.repeat(top, counts[a:b])), starts))
+            onward[nodes[a:b]] = np.where(always[nodes[a:b]], 0.0, total[a:b])
+        log_prob = weight - np.repeat(total, counts)
         prob = np.exp(log_prob)
-        rest = np.where(weight == most[place], others[place] * np.exp(most - total[:-1])[place], 1 - prob)
+        # What the likeliest edge leaves is not found by subtraction from one, which may leave nothing.
+        likeliest = weight == np.repeat(most, counts)
+        others = np.add.reduceat(np.where(likeliest, 0.0, prob), head)
+        if np.count_nonzero(likeliest) > size:
+            others += (np.add.reduceat(likeliest.astype(float), head) - 1) * np.exp(most - total)
         sums = np.cumsum(prob)
-        upto = sums - (sums - prob)[first[place]]
-        upto[first[1:] - 1] = np.inf
-        self._add(first[1:], {"always": always[:-1], "again": np.zeros(size, bool)},
-                  {"piece": piece, "length": length, "log_prob": log_prob, "rest": rest, "upto": upto})
+        upto = sums - np.repeat((sums - prob)[head], counts)
+        upto[head + counts - 1] = np.inf
+        first, count = np.empty(size, np.int64), np.empty(size, np.int64)
+        first[nodes], count[nodes] = self.edges + head, counts
+        self._add({"first": first, "count": count, "always": always[:-1], "again": np.zeros(size, bool)},
+                  {"piece": piece, "length": length, "log_prob": log_prob, "rest": np.where(likeliest, np.repeat(others, counts), 1 - prob), "upto": upto})
 
     def lattices(self, texts: list[str]) -> list[np.ndarray]:
         """For each whole text the node at every character, with the space that the encoder puts in front.
@@ -204,12 +311,12 @@ class Segmenter:
         if self.nodes > KNOWN_NODES:
             self._make_room()
         spaced = [" " + t.replace(SPACE, " ") if t else "" for t in texts]  # the encoder takes its own mark for a space
-        words = [([t[1:]] if t else []) if not self.by_word else WORDS.findall(t) if "  " in t else t.split(" ")[1:] for t in spaced]
+        words = [self.apart.findall(t) for t in spaced]
         new, known = list(set().union(*words).difference(self.words)), self.nodes
         if new:
             self._learn(new)
         flat = [word for own in words for word in own]
-        start, sizes = np.fromiter(map(self.words.__getitem__, flat), np.int64, len(flat)), np.fromiter(map(len, flat), np.int64, len(flat)) + 1
+        start, sizes = np.fromiter(map(self.words.__getitem__, flat), np.int64, len(flat)), np.fromiter(map(len, flat), np.int64, len(flat))
         self.again[start[start < known]] = True
         ends = np.cumsum(sizes)
         nodes = np.repeat(start - ends + sizes, sizes) + np.arange(sizes.sum())
@@ -252,7 +359,7 @@ class Segmenter:
                 free[place + 1:stops[n]] = True
                 chances, then = None, place
                 if barred:
-                    chances = np.exp(self.log_prob[first[place]:self.first[nodes[place] + 1]])
+                    chances = np.exp(self.log_prob[first[place]:first[place] + self.count[nodes[place]]])
                     chances[[b - first[place] for b in barred]] = 0
                     ends = chances.cumsum()
                     edges[place] = first[place] + ends.searchsorted(even[place] * ends[-1], "right")

@@ -54,7 +54,7 @@ def test_segmentations_restore_the_text(spark):
 def edges_at(segmenter, node):
     """Pieces at a node with the characters that they take, as the lattice has them."""
     return {tuple(segmenter._pieces(np.array([e])).tolist()): (int(segmenter.length[e]), float(segmenter.log_prob[e]))
-            for e in range(segmenter.first[node], segmenter.first[node + 1])}
+            for e in range(segmenter.first[node], segmenter.first[node] + segmenter.count[node])}
 
 
 def test_remembered_words_hold_the_encoding_of_whole_texts():
