@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -41,11 +42,14 @@ ROLES = {
     "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toc tabs toolbar skip",
     "advert": "ad ads adv advert adverts advertisement banner sponsor sponsored promo promotion affiliate outbrain taboola",
     "notice": "cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe subscription signup paywall toast dialog",
-    "reader": "comment comments reply replies discussion disqus respond reviews feedback responses",
-    "side": "sidebar side aside related widget recommended recommendations trending popular teaser teasers links more",
+    "reader": "comment comments reply replies disqus respond",
+    "side": "sidebar side aside related widget recommended recommendations trending popular teaser teasers",
     "edge": "header masthead footer foot copyright legal colophon logo branding contentinfo complementary",
     "share": "share sharing social follow tags tools actions meta",
     "text": "article content post story entry main text body copy prose",
+    # These name parts of articles as often as parts beside them.
+    "opinions": "review reviews discussion feedback response responses",
+    "list": "links more",
 }
 ROLE_OF = {word: role for role, words in ROLES.items() for word in words.split()}
 ROLE_TAGS = {"nav": "menu", "aside": "side", "footer": "edge", "header": "edge", "form": "form", "dialog": "notice", "article": "text", "main": "text"}
@@ -58,11 +62,12 @@ class Node:
     role: str = "none"
     under: str = "none"  # role of the nearest element above that has one
     parts: list[str] = field(default_factory=list)
-    linked: int = 0      # characters inside links
+    linked: int = 0      # characters inside links, without white space around them
     content: bool = False
 
-    @property
+    @cached_property
     def text(self) -> str:
+        """The whole text; ask only when the page has been read."""
         return " ".join("".join(self.parts).split())
 
 
@@ -77,7 +82,50 @@ def _role_below(above: Node) -> str:
     return above.role if above.role != "none" else above.under
 
 
+def _settle_names(nodes: list[Node]) -> None:
+    """Decide by their text and by what is around them what names with two meanings stand for.
+
+    Opinions are the readers' if an article stands beside them, or if they hold comments, forms
+    or several opinions and less than half of the page's text. A list of links is part of the
+    article around it. A side part that holds an article with most of the text is a layout.
+    """
+    for node in nodes[1:]:
+        node.under = _role_below(nodes[node.parent])
+    # Of each node with all below it: characters outside links, those of them in articles, comments and forms,
+    # opinions, and characters of the longest article.
+    plain, article, marks, opinions, main = ([0] * len(nodes) for _ in range(5))
+    # The nearest article part, the characters that have this one as theirs, and those of all articles around a node.
+    owner, own, around = ([0] * len(nodes) for _ in range(3))
+    for i, node in enumerate(nodes):
+        owner[i] = i if node.role == "text" else owner[max(node.parent, 0)]
+        if node.tag == "#text":
+            plain[i] = max(len(node.text) - node.linked, 0)
+            if node.under == "text":
+                article[i] = plain[i]
+                own[owner[i]] += plain[i]
+        marks[i] = int(node.role in ("reader", "form"))
+        opinions[i] = int(node.role == "opinions")
+    for i in range(len(nodes) - 1, 0, -1):
+        parent = nodes[i].parent
+        for sums in (plain, article, marks, opinions):
+            sums[parent] += sums[i]
+        main[parent] = max(main[parent], main[i], plain[i] if nodes[i].tag in ("article", "main") and nodes[i].role == "text" else 0)
+    for i, node in enumerate(nodes[1:], 1):
+        around[i] = around[node.parent] + own[node.parent]
+        most = 2 * plain[i] > plain[0]
+        if node.role == "opinions":
+            beside = article[0] - article[i] - around[i]
+            node.role = "reader" if beside > 0 or not most and (marks[i] or opinions[i] > 2) else "none"
+        elif node.role == "list":
+            node.role = "none" if most or _role_below(nodes[node.parent]) == "text" else "side"
+        elif node.role not in ("none", "text", "reader") and 2 * main[i] > plain[0]:
+            node.role = "none"
+        node.under = _role_below(nodes[node.parent])
+
+
 def _role(tag: str, attributes: dict[str, str | None]) -> str:
+    if tag in ("html", "body"):
+        return "none"  # their names list what the page has somewhere
     words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(attributes.get(k) or "" for k in ("class", "id", "role"))).lower())
     found = [ROLE_OF[w] for w in words if w in ROLE_OF]
     # A page part that isn't content says more than a general word such as "content" beside it.
@@ -91,17 +139,24 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node(-1, "page")]
         self.open: list[tuple[str, int]] = [("page", 0)]  # tag and its node; inline elements have the block's
+        self.names: Counter = Counter()  # how many elements of each name are open
         self.silent = 0  # place among the open elements of the outermost one that isn't shown; 0 if there is none
         self.links = 0
         self.run: Node | None = None
         self.feed(html)
         self.close()
+        _settle_names(self.nodes)
+
+    def _enter(self, tag: str, node: int) -> None:
+        self.open.append((tag, node))
+        self.names[tag] += 1
 
     def _leave(self, depth: int) -> None:
         for tag, _ in self.open[depth:self.silent or None]:
             self.links -= tag == "a"
             if tag not in INLINE:
                 self.run = None
+        self.names.subtract(tag for tag, _ in self.open[depth:])
         del self.open[depth:]
         if depth <= self.silent:
             self.silent = 0
@@ -109,6 +164,8 @@ class PageTree(HTMLParser):
     def _end_implied(self, tag: str) -> None:
         """End the open elements that can't hold the new one."""
         ended = ENDS.get(tag, set()) | {"p"}
+        if not any(self.names[name] > 0 for name in ended):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.open[depth][0]
             if name in ended:
@@ -125,7 +182,7 @@ class PageTree(HTMLParser):
             self._end_implied(tag)
         if self.silent:
             if tag not in VOID:
-                self.open.append((tag, self.open[-1][1]))
+                self._enter(tag, self.open[-1][1])
             return
         if tag in VOID:
             if tag == "br":
@@ -135,19 +192,20 @@ class PageTree(HTMLParser):
             return
         if tag in SILENT or hidden:
             self.silent = len(self.open)
-            self.open.append((tag, self.open[-1][1]))
+            self._enter(tag, self.open[-1][1])
             return
         if tag not in INLINE:
             self._end_implied(tag)
             self.run = None
-            role, above = _role(tag, attributes), self.nodes[self.open[-1][1]]
-            self.nodes.append(Node(self.open[-1][1], tag, role, _role_below(above), content="data-keep" in attributes))
-            self.open.append((tag, len(self.nodes) - 1))
+            self.nodes.append(Node(self.open[-1][1], tag, _role(tag, attributes), content="data-keep" in attributes))
+            self._enter(tag, len(self.nodes) - 1)
         else:
             self.links += tag == "a"
-            self.open.append((tag, self.open[-1][1]))
+            self._enter(tag, self.open[-1][1])
 
     def handle_endtag(self, tag: str) -> None:
+        if self.names[tag] <= 0:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.open[depth][0]
             if name == tag:
@@ -166,9 +224,7 @@ class PageTree(HTMLParser):
         if self.run is None:
             if not data.strip():
                 return
-            block = self.open[-1][1]
-            above = self.nodes[block]
-            self.run = Node(block, "#text", "none", _role_below(above))
+            self.run = Node(self.open[-1][1], "#text")
             self.nodes.append(self.run)
         self.run.parts.append(data)
         if self.links > 0:

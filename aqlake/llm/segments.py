@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-KNOWN_NODES = 2**20  # a worker that remembers more, some 80 MB, keeps only words that came back
+KNOWN_NODES = 3 * 2**18  # a worker that remembers more, some 60 MB, keeps only words that came back
 TEXTS_AT_ONCE = 64
 SLOTS, SPREAD = 2**18, 0x1E3779B97F4A7C15  # of the table of steps, for vocabularies of up to some 100,000 pieces at full speed
 SKEW = 10.0  # added to merge ranks, so that the first pieces don't outweigh all others

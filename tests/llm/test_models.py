@@ -1,8 +1,10 @@
 """Learned and sampling operators: accuracy on unseen rows, exact round trips and odd rows, all made up here."""
 
+import itertools
 import math
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aqlake.llm.languages import UNKNOWN, detect_languages, held_out, train_languages
 from aqlake.llm.neighbours import nearest_neighbours
-from aqlake.llm.page_text import PageModel, PageTree, extract_pages
+from aqlake.llm.page_text import PageModel, PageTree, _features, extract_pages
 from aqlake.llm.labelled_pages import PAGES
 from aqlake.llm.segments import Segmenter, sample_segmentations
 from aqlake.llm.token_totals import commit_batch, follow_documents, token_totals
@@ -141,6 +143,46 @@ def test_hidden_elements_end_like_others(html, shown):
     assert "".join(n.text for n in PageTree(html).nodes if n.tag == "#text") == shown
 
 
+FILM = "The film follows a family over three winters, and the camera never leaves the valley in which they live. " * 4
+OPINION = "<p>Great stuff, I liked it a lot and so did my sister!</p>"
+
+
+@pytest.mark.parametrize(("body", "wanted"), [
+    (f"<div class='reviews'><h1>A film</h1><p>{FILM}</p><p>Short.</p></div>", ["A film", FILM, "Short."]),
+    (f"<div class='reviews'><h1>A film</h1><p>{FILM}</p><div class='comments'>{OPINION}</div></div>", ["A film", FILM]),
+    (f"<article><p>{FILM}</p></article><div class='reviews'>{OPINION * 20}</div>", [FILM]),
+    (f"<main><article><p>{FILM}</p></article><div class='reviews'>{OPINION}</div></main>", [FILM]),
+    (f"<article><p>{FILM}</p><section id='discussion'><h2>Discussion</h2><p>{FILM}</p></section></article>", [FILM, "Discussion", FILM]),
+    (f"<article><p>{FILM}</p><ul class='links'><li><a href='/a'>The first part</a></li><li>A book</li></ul></article>", [FILM, "The first part", "A book"]),
+    (f"<article><p>{FILM}</p></article><div class='links'><ul><li><a href='/a'>Other films</a></li></ul></div>", [FILM]),
+    (f"<div class='sidebar-layout'><article><p>{FILM}</p></article><aside><p>Ferry fares rise again.</p></aside></div>", [FILM]),
+])
+def test_text_and_neighbours_decide_what_names_mean(body, wanted):
+    page = f"<body class='has-sidebar'><nav><ul><li><a href='/'>Home</a></li></ul></nav>{body}<footer><p>© 2020 River.</p></footer></body>"
+    assert PageModel(PAGES).main_text(page).split("\n") == [" ".join(x.split()) for x in wanted]
+
+
+@pytest.mark.parametrize("html", ["<div><p>One.</p><p>Two.</p></div>", f"<nav><a href='/'>Home</a></nav><article><p>{FILM}</p>End.</article>", "<p>One.", ""])
+def test_marginals_equal_enumeration(html):
+    model = PageModel(PAGES)
+    nodes = PageTree(html).nodes
+    sums = np.zeros((len(nodes), 2))
+    for states in itertools.product((0, 1), repeat=len(nodes)):
+        weight = -50.0 * states[0]
+        for i, node in enumerate(nodes[1:], 1):
+            weight += model.moves[states[node.parent]][states[i]]
+            weight += states[i] * sum(model._odds(*feature) for feature in _features(node, nodes[node.parent].tag))
+        sums[range(len(nodes)), states] += math.exp(weight)
+    assert model.marginals(nodes) == pytest.approx((sums[:, 1] / sums.sum(1)).tolist())
+
+
+def test_deeply_nested_pages_are_read_in_proportion():
+    html = "<div>" * 50_000 + f"<p>{FILM}</p>" + "</div>" * 50_000
+    start = time.process_time()
+    assert PageModel(PAGES).main_text(html) == FILM.strip()
+    assert time.process_time() - start < 30
+
+
 def test_nearest_neighbours_find_nine_of_ten(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(3000, 24))
