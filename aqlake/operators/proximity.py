@@ -37,6 +37,15 @@ def cube(width: float) -> list[Column]:
     return [F.floor(value / width).cast("int").alias(axis) for axis, value in zip(AXES, vector)]
 
 
+def cubes_around(cubes: DataFrame, steps: int) -> DataFrame:
+    """Each cube with the others up to ``steps`` away along every axis: its ``AXES`` and theirs with ``_other`` before."""
+    around = cubes.select(*AXES, *(F.col(axis).alias(f"_other{axis}") for axis in AXES)).distinct()
+    for axis in AXES:
+        around = around.withColumn("_step", F.explode(F.sequence(F.lit(-steps), F.lit(steps)))).withColumn(f"_other{axis}", F.col(f"_other{axis}") + F.col("_step"))
+    others = cubes.select(*(F.col(axis).alias(f"_other{axis}") for axis in AXES)).distinct()
+    return around.drop("_step").join(others, [f"_other{axis}" for axis in AXES]).where(" or ".join(f"{axis} <> _other{axis}" for axis in AXES))
+
+
 def _candidates(asking: DataFrame, points: DataFrame, width: float) -> DataFrame:
     """Each asking point with all others up to ``width`` away and some beyond: ``site_id, other_id, km``."""
     steps = F.array(*(F.lit(n) for n in (-1, 0, 1)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aqlake import schemas
 from aqlake.operators.components import connected_sets
 from aqlake.operators.joins import checked_broadcast
-from aqlake.operators.proximity import AXES, EARTH_KM, chord, cube, pairs_within
+from aqlake.operators.proximity import AXES, EARTH_KM, chord, cube, cubes_around, great_circle
 from aqlake.operators.spatial import boundary_edges, containing_areas, station_points
 from aqlake.plans import inputs
 from aqlake.plans.site_series import annual_site_means, daily_site_summary
@@ -33,24 +33,17 @@ def regional_episodes(spark: SparkSession, data_dir: str, limit: float = 50.0, r
 
     Bad days belong together if they are at most one day and ``reach`` km apart, directly or
     through others. Stations in one small cube are all within reach of each other, so a cube
-    and a day make one node, however many stations it has.
+    and a day make one node, however many stations it has. Only stations with a bad day are
+    compared, with those of the same and the next day in the cubes around.
     """
     checkpoint_root(spark)
     stations = station_points(tables.station_list(spark, data_dir)).select("site_id", "latitude", "longitude")
     bad = daily_site_summary(spark, data_dir).where(F.col("pm10_mean") > limit).select("site_id", "day", "pm10_mean")
     width = chord(reach) / math.sqrt(3) * (1 - 1e-9)
     node = F.struct("day", *AXES).alias("node")
-    bad = bad.join(stations.select("site_id", *cube(width)), "site_id").select("site_id", "day", "pm10_mean", node).checkpoint()
+    bad = bad.join(stations.select("*", *cube(width)), "site_id").select("site_id", "day", "pm10_mean", "latitude", "longitude", node).checkpoint()
 
-    def next_to(rows: DataFrame) -> DataFrame:
-        """The same day, the one before and the one after."""
-        return rows.withColumn("day", F.explode(F.array(*(F.date_add("day", n) for n in (-1, 0, 1)))))
-
-    near = pairs_within(stations.join(bad.select("site_id").distinct(), "site_id", "left_semi"), reach)
-    own_cube = bad.select("site_id", "day", F.col("node").alias("a"), F.col("site_id").alias("other_id"))
-    other_cube = bad.select("site_id", "day", F.col("node").alias("a")).join(near.select("site_id", "other_id"), "site_id")
-    links = next_to(own_cube.unionByName(other_cube, allowMissingColumns=True)).join(
-        bad.select(F.col("site_id").alias("other_id"), "day", F.col("node").alias("b")), ["other_id", "day"]).select("a", "b")
+    links = links_between_cubes(bad, reach)
     nodes = bad.select("node").distinct()
     following = nodes.select(F.col("node").alias("a"), F.struct(F.date_add("node.day", 1).alias("day"), *(F.col(f"node.{axis}") for axis in AXES)).alias("b")) \
         .join(nodes.select(F.col("node").alias("b")), "b", "left_semi").select("a", "b")
@@ -63,6 +56,20 @@ def regional_episodes(spark: SparkSession, data_dir: str, limit: float = 50.0, r
         F.col("begin.first").alias("first_day"), F.col("begin.site_id").alias("first_site"), "last_day", "sites", "site_days", "peak")
 
 
+def links_between_cubes(bad: DataFrame, reach: float) -> DataFrame:
+    """Nodes ``a, b`` in different cubes that have bad days at most one day and ``reach`` km apart; one way round for two days.
+
+    ``bad`` has ``latitude, longitude`` and ``node`` (``day`` and cube) of each site's bad days.
+    """
+    # Reach is the diagonal of a cube, so it ends at most two cubes away along each axis.
+    beside = cubes_around(bad.select("node.*"), 2)
+    asking = bad.select(F.col("node").alias("a"), "latitude", "longitude", "node.*").join(beside, list(AXES)) \
+        .withColumn("day", F.explode(F.array("day", F.date_add("day", 1))))
+    others = bad.select(F.col("node").alias("b"), "node.day", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), *(F.col(f"node.{axis}").alias(f"_other{axis}") for axis in AXES))
+    return asking.join(others, ["day", *(f"_other{axis}" for axis in AXES)]) \
+        .where(great_circle(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")) <= reach).select("a", "b").distinct()
+
+
 def map_cells(areas: DataFrame) -> DataFrame:
     """Cells of a hundredth of a degree whose centre lies in an area: ``cell_x, cell_y, constituency_id``."""
     number = lambda value: F.floor(value * 100).cast("long")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aqlake.operators.components import connected_sets
+from aqlake.operators import proximity
 from aqlake.operators.proximity import nearest_others, pairs_within
 from aqlake.plans import inputs, instrument_checks, regional
 
@@ -68,6 +69,20 @@ def test_connected_sets(spark):
     assert connected_sets(spark.createDataFrame([], "a long, b long")).collect() == []
 
 
+def test_bad_days_are_linked_within_reach_of_place_and_time(spark):
+    """Made-up bad days: only those of the same or the next day are compared."""
+    rng, reach = random.Random(8), 5.0
+    rows = [(datetime.date(2021, 1, rng.randint(1, 9)), 50.6 + rng.random() / 4, -3.3 + rng.random() / 3) for _ in range(150)]
+    width = proximity.chord(reach) / math.sqrt(3) * (1 - 1e-9)
+    bad = spark.createDataFrame(rows, "day date, latitude double, longitude double") \
+        .select("latitude", "longitude", F.struct("day", *proximity.cube(width)).alias("node"))
+    wanted = {frozenset((a["node"], b["node"])) for a, b in itertools.combinations(bad.collect(), 2)
+              if a["node"][1:] != b["node"][1:] and abs((a["node"]["day"] - b["node"]["day"]).days) <= 1
+              and kilometres((a["latitude"], a["longitude"]), (b["latitude"], b["longitude"])) <= reach}
+    found = regional.links_between_cubes(bad, reach).collect()
+    assert wanted and {frozenset((r["a"], r["b"])) for r in found} == wanted
+
+
 def test_nearest_reading_in_time(spark):
     rng, begin = random.Random(3), datetime.datetime(2020, 12, 31, 20, tzinfo=datetime.timezone.utc)
     # Dense, sparse and repeated instants, over midnight and the end of the year.
