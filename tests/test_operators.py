@@ -83,6 +83,21 @@ def test_exact_quantiles_match_numpy(spark):
         np.testing.assert_allclose(q, np.quantile(vals.astype(float), [0.25, 0.5, 0.95]), rtol=1e-12)
 
 
+def test_copies_are_looked_for_in_small_tasks(spark):
+    from aqlake.operators.cleaning import collapse_copies
+    from aqlake.session import TASK_BYTES
+
+    scan, shuffle = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(scan, "128m")
+    spark.conf.set(shuffle, "1m")
+    try:
+        assert collapse_copies(spark.createDataFrame([(1, 2.0), (1, 2.0), (3, None)], "reading_id long, no2 float")).count() == 2
+        assert spark.conf.get(scan) == str(TASK_BYTES) and spark.conf.get(shuffle) == "1m"  # smaller settings stay
+    finally:
+        spark.conf.unset(scan)
+        spark.conf.unset(shuffle)
+
+
 def _inside_brute(x, y, parts):
     """Even-odd rule per part, with the point on no edge of that part."""
     def on_seg(x1, y1, x2, y2):
