@@ -17,7 +17,8 @@ limit:
    interpolated.
 
 The partitioned distinct values are checkpointed so both uses see the same
-partition numbering.
+partition numbering. They are merged with the small tables and never broadcast:
+Spark guesses their size from packed files, far below what they take in memory.
 """
 
 from __future__ import annotations
@@ -62,11 +63,11 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value: str, qs: list[f
 
     local = Window.partitionBy("pid", *group_cols).orderBy("v") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = ranged.join(offsets.select(*group_cols, "pid", "off"), [*group_cols, "pid"]) \
+    spans = ranged.hint("merge").join(offsets.select(*group_cols, "pid", "off"), [*group_cols, "pid"]) \
         .withColumn("hi_rank", F.col("off") + F.sum("c").over(local)) \
         .withColumn("lo_rank", F.col("hi_rank") - F.col("c") + 1) \
         .select(*group_cols, "pid", "v", "lo_rank", "hi_rank")
-    hits = located.join(spans, [*group_cols, "pid"]) \
+    hits = located.join(spans.hint("merge"), [*group_cols, "pid"]) \
         .where((F.col("r") >= F.col("lo_rank")) & (F.col("r") <= F.col("hi_rank")))
     per_q = hits.groupBy(*group_cols, "qi", "pos", "n").agg(
         F.max(F.when(F.col("side") == 0, F.col("v"))).alias("v_lo"),

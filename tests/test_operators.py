@@ -83,6 +83,13 @@ def test_exact_quantiles_match_numpy(spark):
         np.testing.assert_allclose(q, np.quantile(vals.astype(float), [0.25, 0.5, 0.95]), rtol=1e-12)
 
 
+def test_readings_are_not_broadcast_to_find_outliers(spark, sf01):
+    from aqlake.plans import site_stats
+
+    plan = site_stats.outlier_readings(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "Join" in line][0].split("Join")[0].endswith("SortMerge")
+
+
 def test_copies_are_looked_for_in_small_tasks(spark):
     from aqlake.operators.cleaning import collapse_copies
     from aqlake.session import TASK_BYTES
