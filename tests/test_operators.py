@@ -105,6 +105,38 @@ def test_copies_are_looked_for_in_small_tasks(spark):
         spark.conf.unset(shuffle)
 
 
+def test_shuffles_of_large_tables_start_with_more_parts(spark, scratch_dir, monkeypatch):
+    from aqlake import schemas, session
+    from aqlake.plans import inputs
+    from aqlake.sources import tables
+    from aqlake.sources.storage import stored_bytes
+
+    # Made-up readings: 4,000 ids, each twice.
+    given = {"object_id2": F.col("id") % 4000, "site_id": F.col("id") % 7, "date_time": F.lit("2020-05-01T10:00:00+00:00"), "no2": F.col("id") % 4000 / 10}
+    path = tables.table_path(scratch_dir, schemas.RAW_READINGS)
+    spark.range(8000).select(*(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.RAW_READINGS_SCHEMA)).write.parquet(path)
+    first = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    # Parts stay as they are, however small.
+    apart = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    before = {key: spark.conf.get(key, None) for key in (first, *apart)}
+    spark.conf.unset(first)
+    for key, value in apart.items():
+        spark.conf.set(key, value)
+    try:
+        inputs.clean_readings(spark, scratch_dir)
+        assert spark.conf.get(first, None) is None  # small tables leave the session as it is
+        with monkeypatch.context() as small:
+            small.setattr(session, "PART_BYTES", stored_bytes(spark, path) // 40)
+            clean = inputs.clean_readings(spark, scratch_dir)
+        assert clean.rdd.getNumPartitions() >= 40 and clean.count() == 4000
+        inputs.clean_readings(spark, scratch_dir)
+        assert int(spark.conf.get(first)) >= 40  # larger settings stay
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def _inside_brute(x, y, parts):
     """Even-odd rule per part, with the point on no edge of that part."""
     def on_seg(x1, y1, x2, y2):
