@@ -104,10 +104,12 @@ def replace_table_as_select(df: DataFrame, table: str, path: str) -> None:
 
 
 def time_ordered(df: DataFrame, ts: str, tie: str | None = None, partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort on time, so files are stored in time order."""
+    """Range-partition and sort on time, so files are stored in time order.
+
+    Without a number of ``partitions``, there are as many as the frame's size needs.
+    """
     keys = [ts] + ([tie] if tie else [])
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(*([partitions] if partitions else []), *keys).sortWithinPartitions(*keys)
 
 
 def timeseries_table(df: DataFrame, table: str, path: str, ts: str, tie: str | None = None,

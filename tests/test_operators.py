@@ -108,7 +108,7 @@ def test_copies_are_looked_for_in_small_tasks(spark):
 def test_shuffles_of_large_tables_start_with_more_parts(spark, scratch_dir, monkeypatch):
     from aqlake import schemas, session
     from aqlake.plans import inputs
-    from aqlake.sources import tables
+    from aqlake.sources import catalog, tables
     from aqlake.sources.storage import stored_bytes
 
     # Made-up readings: 4,000 ids, each twice.
@@ -130,6 +130,8 @@ def test_shuffles_of_large_tables_start_with_more_parts(spark, scratch_dir, monk
             small.setattr(session, "PART_BYTES", stored_bytes(spark, path) // 40)
             clean = inputs.clean_readings(spark, scratch_dir)
         assert clean.rdd.getNumPartitions() >= 40 and clean.count() == 4000
+        assert catalog.time_ordered(clean, "date_time", "reading_id").rdd.getNumPartitions() >= 40
+        assert catalog.time_ordered(clean, "date_time", "reading_id", 3).rdd.getNumPartitions() == 3
         inputs.clean_readings(spark, scratch_dir)
         assert int(spark.conf.get(first)) >= 40  # larger settings stay
     finally:
