@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aqlake import schemas
 from aqlake.plans import inputs
 from aqlake.plans.quality import constraint_violations
-from aqlake.session import dataset_tag, ensure_utc, job_folder
+from aqlake.session import dataset_tag, ensure_utc, job_folder, spread_shuffles
 from aqlake.sources import catalog, files, tables
 from aqlake.sources.storage import merge_changes, merged_rows, signature
 
@@ -102,7 +102,9 @@ def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four loaded tables, loaded first only if the folder's files have changed since the last load."""
     slot = catalog.current_slot(spark, job_folder(spark, data_dir, "relational"), TABLE_ORDER[-1])
     names = (schemas.RAW_READINGS, schemas.MEASURE_LIST, *inputs.STATION_INPUTS)
-    changed = max(time or 0 for _, _, time in signature(spark, [tables.table_path(data_dir, name) for name in names]))
+    given = signature(spark, [tables.table_path(data_dir, name) for name in names])
+    spread_shuffles(spark, sum(size or 0 for _, size, _ in given))
+    changed = max(time or 0 for *_, time in given)
     if slot is None or signature(spark, [f"{slot}/{TABLE_ORDER[-1]}/_SUCCESS"])[0][2] <= changed:
         load_relational(spark, data_dir)
     return loaded_tables(spark, data_dir)
