@@ -22,7 +22,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -76,10 +76,13 @@ class Segmenter:
         if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
             return re.compile("(?s:.+)")
         inner = [piece.lstrip(SPACE) for piece in pieces]
-        after = "".join(sorted({mark for piece in inner for mark in re.findall(r"(?<=\w)\W", piece)}))
-        before = "".join(sorted({mark for piece in inner for mark in re.findall(r"\W(?=\w)", piece)}))
-        word = rf"\w+(?:[{re.escape(after)}][^ ]*)?" if after else r"\w+"
-        return re.compile(rf" *(?:{word}|[^ \w]*[^ \w{re.escape(before)}](?![^ \w])|[^ \w]+[^ ]*)| +")
+        # Only these characters connect a word with the marks after it, and marks with the word after them.
+        word_end, mark, mark_end, word = (
+            "[" + "".join(map(re.escape, sorted({found for piece in inner for found in re.findall(joint, piece)}))) + "]"
+            for joint in (r"\w(?=\W)", r"(?<=\w)\W", r"\W(?=\w)", r"(?<=\W)\w"))
+        after = rf"(?:(?<={word_end}){mark}[^ ]*)?" if mark != "[]" else ""
+        before = rf"(?:(?<={mark_end}){word}[^ ]*)?" if word != "[]" else ""
+        return re.compile(rf" *(?:\w+{after}|[^ \w]+{before})| +")
 
     def _hash(self, steps: np.ndarray, reached: np.ndarray) -> None:
         """A table of steps in the tree; a step whose slot is taken goes to the next free one."""
@@ -127,11 +130,12 @@ class Segmenter:
 
     def _make_room(self) -> None:
         """Keep the words that came back, or none if they are too many."""
-        kept = [(word, start) for word, start in self.words.items() if self.again[start]]
-        sizes = np.array([len(word) + 1 for word, _ in kept], np.int64)
+        start = np.fromiter(self.words.values(), np.int64, len(self.words))
+        again = self.again[start]
+        kept, start = list(compress(self.words, again.tolist())), start[again]
+        sizes = np.fromiter(map(len, kept), np.int64, len(kept)) + 1
         if sizes.sum() > KNOWN_NODES // 2:
-            kept, sizes = [], sizes[:0]
-        start = np.array([start for _, start in kept], np.int64)
+            kept, start, sizes = [], start[:0], sizes[:0]
         ends = np.cumsum(sizes)
         nodes = np.repeat(start - ends + sizes, sizes) + np.arange(sizes.sum())
         counts = self.count[nodes]
@@ -141,7 +145,7 @@ class Segmenter:
         by_edge = {name: getattr(self, name)[edges] for name in ("piece", "length", "log_prob", "rest", "upto")}
         self.forget()
         self._add(by_node, by_edge)
-        self.words = dict(zip([word for word, _ in kept], (ends - sizes).tolist()))
+        self.words = dict(zip(kept, (ends - sizes).tolist()))
 
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every piece at every character: its place, length and id."""
@@ -228,98 +232,6 @@ class Segmenter:
             start[new] = [self.words[word] for word in lacking]
         ends = np.cumsum(sizes)
         nodes = np.repeat(start - ends + sizes, sizes) + np.arange(sizes.sum())
-        counts = self.count[nodes]
-        after = np.cumsum(counts, dtype=np.int64)
-        edges = np.repeat(self.first[nodes] - after + counts, counts) + np.arange(counts.sum())
-        by_node = {"first": after - counts, "count": counts, "always": self.always[nodes], "again": np.zeros(len(nodes), bool)}
-        by_edge = {name: getattr(self, name)[edges] for name in ("piece", "length", "log_prob", "rest", "upto")}
-        self.forget()
-        self._add(by_node, by_edge)
-        self.words = dict(zip([word for word, _ in kept], (ends - sizes).tolist()))
-
-    def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every piece at every character: its place, length and id."""
-        at, state, found = np.arange(len(text)), np.zeros(len(text), np.int64), []
-        length = 0
-        while len(at):
-            state = self._step(state << 21 | text[at + length])
-            going = state >= 0
-            length += 1
-            at, state = at[going], state[going]
-            piece = self.whole[state]
-            some = piece >= 0
-            found.append((at[some], np.full(np.count_nonzero(some), length), piece[some]))
-            if length == 1:  # characters that the vocabulary doesn't have are spelled in bytes
-                lacking = np.ones(len(text), bool)
-                lacking[found[0][0]] = False
-                lacking = np.flatnonzero(lacking)
-                codes = text[lacking]
-                found.append((lacking, np.ones(len(lacking), np.int64), np.where(codes < 128, self.bytes[codes & 127], self.size + codes)))
-            going = at + length < len(text)
-            at, state = at[going], state[going]
-        place, lengths, piece = (np.concatenate(x) for x in zip(*found))
-        return place, lengths, piece
-
-    def _learn(self, words: list[str]) -> None:
-        """Add the lattices of new words, each with the spaces before it."""
-        # No piece has a null character, so none reaches from one word into the next.
-        text = np.frombuffer("\0".join([*words, ""]).replace(" ", SPACE).encode("utf-32-le"), np.uint32).astype(np.int64)
-        place, length, piece = self._edges(text)
-        size = len(text)
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        self.words.update(zip(words, (self.nodes + np.cumsum(sizes) - sizes).tolist()))
-        always = np.cumsum(np.bincount(place + 1, minlength=size + 1) - np.bincount(place + length, minlength=size + 1)) == 0
-        # Nodes by the way to the next one that every path meets, the nearest first, and each one's edges, the longest first.
-        ends = np.flatnonzero(always)
-        far = np.repeat(ends[1:], np.diff(ends)) - np.arange(size)
-        order = np.argsort((far[place] * size + place) * (int(length.max()) + 1) - length)
-        place, length, piece = place[order], length[order], piece[order]
-        head = np.flatnonzero(np.diff(place, prepend=-1))
-        nodes, counts = place[head], np.diff(head, append=len(place))
-        # Sum up the weights of all paths from each node to that next one.
-        weight = np.where(piece < self.size, self.weight[np.minimum(piece, self.size - 1)], self.rarest)
-        ahead, onward = place + length, np.zeros(size + 1)
-        total, most = np.empty(size), np.empty(size)
-        levels = [0, *(np.flatnonzero(np.diff(far[nodes])) + 1).tolist(), size]
-        for a, b in zip(levels, levels[1:]):
-            begin, end = head[a], head[b] if b < size else len(place)
-            here, starts = weight[begin:end], head[a:b] - begin
-            here += onward[ahead[begin:end]]
-            most[a:b] = top = np.maximum.reduceat(here, starts)
-            total[a:b] = top + np.log(np.add.reduceat(np.exp(here - np.repeat(top, counts[a:b])), starts))
-            onward[nodes[a:b]] = np.where(always[nodes[a:b]], 0.0, total[a:b])
-        log_prob = weight - np.repeat(total, counts)
-        prob = np.exp(log_prob)
-        # What the likeliest edge leaves is not found by subtraction from one, which may leave nothing.
-        likeliest = weight == np.repeat(most, counts)
-        others = np.add.reduceat(np.where(likeliest, 0.0, prob), head)
-        if np.count_nonzero(likeliest) > size:
-            others += (np.add.reduceat(likeliest.astype(float), head) - 1) * np.exp(most - total)
-        sums = np.cumsum(prob)
-        upto = sums - np.repeat((sums - prob)[head], counts)
-        upto[head + counts - 1] = np.inf
-        first, count = np.empty(size, np.int64), np.empty(size, np.int64)
-        first[nodes], count[nodes] = self.edges + head, counts
-        self._add({"first": first, "count": count, "always": always[:-1], "again": np.zeros(size, bool)},
-                  {"piece": piece, "length": length, "log_prob": log_prob, "rest": np.where(likeliest, np.repeat(others, counts), 1 - prob), "upto": upto})
-
-    def lattices(self, texts: list[str]) -> list[np.ndarray]:
-        """For each whole text the node at every character, with the space that the encoder puts in front.
-
-        They are good until the next call, which may forget them.
-        """
-        if self.nodes > KNOWN_NODES:
-            self._make_room()
-        spaced = [" " + t.replace(SPACE, " ") if t else "" for t in texts]  # the encoder takes its own mark for a space
-        words = [self.apart.findall(t) for t in spaced]
-        new, known = list(set().union(*words).difference(self.words)), self.nodes
-        if new:
-            self._learn(new)
-        flat = [word for own in words for word in own]
-        start, sizes = np.fromiter(map(self.words.__getitem__, flat), np.int64, len(flat)), np.fromiter(map(len, flat), np.int64, len(flat))
-        self.again[start[start < known]] = True
-        ends = np.cumsum(sizes)
-        nodes = np.repeat(start - ends + sizes, sizes) + np.arange(sizes.sum())
         return np.split(nodes, np.append(0, ends)[np.cumsum([len(own) for own in words[:-1]], dtype=np.int64)]) if words else []
 
     def _walk(self, first: np.ndarray, always: np.ndarray, now: np.ndarray, even: np.ndarray, edges: np.ndarray) -> None:

@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+import re
 import time
 
 import numpy as np
@@ -75,6 +76,19 @@ def test_remembered_words_hold_the_encoding_of_whole_texts():
             assert (at, done) == (len(nodes), len(pieces))
 
 
+def test_marks_have_lattices_of_their_own_unless_a_piece_connects_them():
+    # Made-up text, with most marks that pieces of the vocabulary connect with a word.
+    texts = ["The end.\nThen (so), again: the end.", "a_{i} = x². $_b->__init__(self, \"_c\") .__d **_e_** _; ²_. ²,"]
+    segmenter, whole = Segmenter(PIECES), Segmenter(PIECES)
+    whole.apart = re.compile("(?s:.+)")
+    for own, expected in zip(segmenter.lattices(texts), whole.lattices(texts)):
+        assert len(own) == len(expected)
+        for edges, others in zip((edges_at(segmenter, n) for n in own), (edges_at(whole, n) for n in expected)):
+            assert edges.keys() == others.keys()
+            assert [x for e in edges for x in edges[e]] == pytest.approx([x for e in edges for x in others[e]])
+    assert {" end", ".\n", "Then", "."} <= set(segmenter.words)
+
+
 def every_segmentation(segmenter, text):
     """All ways to spell a text with whole pieces, and the logarithm of each one's share of all weights."""
     ids = {segmenter.model.id_to_piece(i): i for i in range(segmenter.size) if not (segmenter.model.is_byte(i) or segmenter.model.is_control(i) or segmenter.model.is_unknown(i))}
